@@ -18,7 +18,9 @@ from gazetteer.operators import relational as rel
 from gazetteer.plans import batch, cities, city_table, countries, deliveries, geography
 from gazetteer.plans import history, sketches
 from gazetteer.sources import landed, storage
+from gazetteer.sources.layouts import COUNTRY, COUNTRY_LANGUAGE
 from gazetteer.sources.sinks import dialect_line, read_lines, tsv_lines, write_lines
+from gazetteer.sources.text_files import read_delimited_folders, scan_text_files
 
 
 # -- shared inputs ---------------------------------------------------------------
@@ -364,3 +366,26 @@ def run_reports(spark: SparkSession, tables_dir: str, output_root: str | None =
     return batch.run_reports(
         spark, landed.city_lines(spark, tables_dir), landed.country_lines(spark, tables_dir),
         landed.country_language_lines(spark, tables_dir), root, resume=resume)
+
+
+# -- delivered text files --------------------------------------------------------
+
+def scan_city_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of delivered city text files as (file_name, line_no, line)."""
+    return scan_text_files(spark, folder)
+
+
+def country_languages_from_folders(spark: SparkSession, countries_path: str, languages_path: str,
+                                   quarantine_path: str | None = None) -> DataFrame:
+    """Read the country and language folders in one job, each by its own
+    layout, and pair the valid records by country code. Invalid lines of both
+    are written under ``quarantine_path`` when given."""
+    parts = read_delimited_folders(spark, {
+        "countries": (countries_path, COUNTRY),
+        "languages": (languages_path, COUNTRY_LANGUAGE)})
+    (country_rows, country_bad), (language_rows, language_bad) = (
+        parts["countries"], parts["languages"])
+    if quarantine_path:
+        bad = country_bad.unionByName(language_bad)
+        bad.write.mode("errorifexists").parquet(quarantine_path)
+    return countries.country_language_pairs(country_rows, language_rows)

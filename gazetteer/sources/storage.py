@@ -31,11 +31,14 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the session's shared checkpoint folder.
 
     ``spark.checkpoint.dir`` names a folder that every executor can reach; a
-    machine-local temporary folder would not survive the loss of a node.
+    machine-local temporary folder would not survive the loss of a node. If
+    it is unset, the SQL warehouse folder is used.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        # The warehouse folder is the other location a cluster shares.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = f"{warehouse.rstrip('/')}/_gazetteer_work"
     return f"{base.rstrip('/')}/gazetteer/{name}-{uuid.uuid4().hex}"
 
 

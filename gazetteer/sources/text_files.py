@@ -27,8 +27,9 @@ _BOM_BYTES = 3
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` as ``line`` (no order)."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """Every line of the text files under ``path`` as ``line`` (no order),
+    exactly as written, a leading byte order mark included."""
+    return scan_text_files(spark, path).select("line")
 
 
 def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
