@@ -54,9 +54,9 @@ def split_fields(line: Column) -> Column:
 
 def decode_field(raw: Column) -> Column:
     """Decoded value of a raw field: ``\\N`` is null, ``\\x`` is ``x``."""
-    return F.when(raw == F.lit(NULL_TOKEN), F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(raw, r"(?s)\\(.)", "$1")
-    )
+    return (F.when(raw == F.lit(NULL_TOKEN), F.lit(None).cast("string"))
+            .when(raw.contains("\\"), F.regexp_replace(raw, r"(?s)\\(.)", "$1"))
+            .otherwise(raw))
 
 
 def encode_field(value: Column) -> Column:

@@ -43,18 +43,26 @@ def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line") -> Dat
     an unpaired backslash), ``field_count`` (not exactly the layout's number of
     fields; a blank line has one empty field), then the layout's own checks.
     Typed fields are only meaningful where ``reason`` is null.
+
+    Each line is split and decoded once, by a one-row generator: the optimizer
+    pushes filters on ``reason`` through projections by inlining them, which
+    would repeat the split for every field that a check reads, but it cannot
+    push a filter below the generator that produces its input.
     """
     line = F.col(line_col)
-    staged = lines.withColumn(_RAW, dialect.split_fields(line))
+    once = F.explode(F.array(F.struct(
+        dialect.is_malformed(line).alias("malformed"),
+        dialect.split_fields(line).alias("fields"))))
+    staged = lines.select("*", once.alias(_RAW))
     texts: dict[str, Column] = {}
     values: dict[str, Column] = {}
     for pos, f in enumerate(layout.fields):
-        raw = F.try_element_at(F.col(_RAW), F.lit(pos + 1))
+        raw = F.try_element_at(F.col(f"{_RAW}.fields"), F.lit(pos + 1))
         texts[f.name] = dialect.decode_field(raw)
         values[f.name] = _typed(texts[f.name], f)
 
-    reason = F.when(dialect.is_malformed(line), F.lit("backslash")).when(
-        F.size(F.col(_RAW)) != layout.width, F.lit("field_count")
+    reason = F.when(F.col(f"{_RAW}.malformed"), F.lit("backslash")).when(
+        F.size(F.col(f"{_RAW}.fields")) != layout.width, F.lit("field_count")
     )
     for name, names in layout.checks:
         ok = F.lit(True)

@@ -24,8 +24,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a scan over every core of the cluster when it yields fewer
+    partitions than that.
+
+    Parsing lines is CPU work per line, so a table landed as one large file
+    with a single row group would otherwise be parsed by one task. A scan
+    that is already wide is left as it is. Hash partitioning on ``keys`` is
+    deterministic, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def city_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, CITY_LINES)
+    return spread(read_table(spark, tables_dir, CITY_LINES), ["file_name", "line_no"])
 
 
 def country_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
