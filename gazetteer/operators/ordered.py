@@ -12,6 +12,9 @@ distributed prefix sum instead:
    partition plus one per group - and turn those totals into offsets with a
    window over the partitions of each group, which is small;
 4. add each run's offset back with a join on (partition, group).
+
+The partitioned rows are stored once (see :func:`materialize`) so that steps
+2 and 3 see the same partition ids.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazetteer.sources import storage
+
 _PID = "_pid"
 
 
@@ -28,6 +33,23 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back, cutting its lineage.
+
+    Range partitioning samples its input to choose bounds, so two evaluations
+    of the same plan may place a row in different partitions. Everything that
+    reads partition ids must therefore read one stored copy: a reliable
+    checkpoint in the session's shared checkpoint folder, or, without one, a
+    table written to the shared work folder.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = storage.shared_work_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def prefix_sum(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                weight: Column, name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the rows of the same group that
@@ -39,8 +61,9 @@ def prefix_sum(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     n = partitions or _partitions(df)
     group = list(group)
     weighted = df.withColumn("_w", weight.cast("bigint"))
-    ranged = weighted.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group],
-                                         *order).withColumn(_PID, F.spark_partition_id())
+    ranged = materialize(weighted.repartitionByRange(
+        n, *[F.col(g).asc_nulls_first() for g in group], *order).withColumn(
+        _PID, F.spark_partition_id()))
     run = Window.partitionBy(_PID, *group).orderBy(*order)
     local = ranged.withColumn(
         "_local", F.coalesce(F.sum("_w").over(run.rowsBetween(Window.unboundedPreceding, -1)),

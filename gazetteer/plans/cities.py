@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazetteer.operators import relational as rel
+from gazetteer.operators.ordered import rank_within_groups
 from gazetteer.sources.delimited import split_valid, valid_records, invalid_lines
 from gazetteer.sources.layouts import CITY
 
@@ -134,15 +135,20 @@ def top_cities_overall(current: DataFrame, k: int = 100) -> DataFrame:
 
 def district_population_rank(current: DataFrame) -> DataFrame:
     """Each current city's rank by population within its (country, district)
-    and its share of the district's population."""
+    and its share of the district's population.
+
+    A few districts can hold most of a country's cities, so the rank is a
+    distributed prefix count rather than a window over each district, and the
+    district totals are a partial aggregate joined back by key.
+    """
     keys = ["country_code", "district"]
-    group = Window.partitionBy(*keys)
-    total = F.sum(F.col("population").cast("bigint")).over(group)
-    ranked = current.select(
-        "id", *keys, "population",
-        F.row_number().over(group.orderBy(*_by_population())).alias("rank"),
-        total.alias("_total"))
-    return ranked.select(
+    cities = current.select("id", *keys, "population")
+    ranked = rank_within_groups(cities, keys, _by_population())
+    totals = cities.groupBy(*keys).agg(
+        F.sum(F.col("population").cast("bigint")).alias("_total")).select(
+        *[F.col(k).alias(f"_t_{k}") for k in keys], "_total")
+    joined = ranked.join(totals, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys])
+    return joined.select(
         "id", *keys, "population", "rank",
         F.when(F.col("_total") == 0, F.lit(None).cast("double"))
         .otherwise(F.col("population") / F.col("_total")).alias("district_share"))
