@@ -36,7 +36,8 @@ def _field_ok(text: Column, value: Column, f: Field) -> Column:
     return F.lit(True)
 
 
-def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line") -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line",
+                escapes: bool = True) -> DataFrame:
     """All rows of ``lines`` with the layout's typed fields and ``reason``.
 
     The reasons, in the order they are tested: ``backslash`` (the line ends in
@@ -44,25 +45,33 @@ def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line") -> Dat
     fields; a blank line has one empty field), then the layout's own checks.
     Typed fields are only meaningful where ``reason`` is null.
 
+    With ``escapes=False`` the line is split at every comma and fields are
+    taken as written: ``\\,`` ends a field and ``\\N`` is text. This reads
+    files written by tools that do not escape, and reproduces readers that
+    ignore the escapes.
+
     Each line is split and decoded once, by a one-row generator: the optimizer
     pushes filters on ``reason`` through projections by inlining them, which
     would repeat the split for every field that a check reads, but it cannot
     push a filter below the generator that produces its input.
     """
     line = F.col(line_col)
-    once = F.explode(F.array(F.struct(
-        dialect.is_malformed(line).alias("malformed"),
-        dialect.split_fields(line).alias("fields"))))
+    if escapes:
+        malformed, fields = dialect.is_malformed(line), dialect.split_fields(line)
+    else:
+        malformed, fields = F.lit(False), F.split(line, ",", -1)
+    once = F.explode(F.array(F.struct(malformed.alias("malformed"), fields.alias("fields"))))
     staged = lines.select("*", once.alias(_RAW))
     texts: dict[str, Column] = {}
     values: dict[str, Column] = {}
     for pos, f in enumerate(layout.fields):
         raw = F.try_element_at(F.col(f"{_RAW}.fields"), F.lit(pos + 1))
-        texts[f.name] = dialect.decode_field(raw)
+        texts[f.name] = dialect.decode_field(raw) if escapes else raw
         values[f.name] = _typed(texts[f.name], f)
 
     reason = F.when(F.col(f"{_RAW}.malformed"), F.lit("backslash")).when(
-        F.size(F.col(f"{_RAW}.fields")) != layout.width, F.lit("field_count")
+        (F.size(F.col(f"{_RAW}.fields")) != layout.width) if layout.exact
+        else (F.size(F.col(f"{_RAW}.fields")) < layout.width), F.lit("field_count")
     )
     for name, names in layout.checks:
         ok = F.lit(True)
@@ -78,10 +87,10 @@ def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line") -> Dat
 
 
 def valid_records(lines: DataFrame, layout: Layout, keep: list[str] | None = None,
-                  line_col: str = "line") -> DataFrame:
+                  line_col: str = "line", escapes: bool = True) -> DataFrame:
     """One typed row per valid line; ``keep`` lists input columns to carry."""
     keep = list(keep or [])
-    parsed = parse_lines(lines, layout, line_col)
+    parsed = parse_lines(lines, layout, line_col, escapes)
     return parsed.where(F.col(REASON).isNull()).select(*keep, *layout.names)
 
 

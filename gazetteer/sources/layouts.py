@@ -44,6 +44,8 @@ class Layout:
     # (reason, field names): a line fails ``reason`` when one of the fields is
     # required and null, or holds malformed or out-of-range number text.
     checks: tuple[tuple[str, tuple[str, ...]], ...] = field(default_factory=tuple)
+    # False: a line may carry more fields than the layout reads.
+    exact: bool = True
 
     @property
     def width(self) -> int:
@@ -120,3 +122,12 @@ COUNTRY_LANGUAGE = Layout(
 
 # Header line that some city files start with.
 CITY_HEADER = "ID,Name,CountryCode,District,Population"
+
+# The two leading country fields alone: with ``escapes=False`` a comma inside
+# a name shifts every later field, so only these positions can be read.
+COUNTRY_NAME = Layout(
+    "country_name",
+    (Field("country_code", required=True), Field("country_name")),
+    checks=(("country_code", ("country_code",)),),
+    exact=False,
+)

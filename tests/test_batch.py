@@ -56,3 +56,10 @@ def test_resume_replaces_partial_and_keeps_complete(spark, scratch):
     assert os.path.getmtime(f"{root}/large_cities/_SUCCESS") == kept
     assert "stale" not in _folder_text(f"{root}/district_cities")
     assert all(storage.is_complete(spark, f"{root}/{n}") for n in batch.REPORT_ORDER)
+
+
+def test_command_line_runs_the_batch(spark, scratch, data_root):
+    from gazetteer import cli
+    out = f"{scratch}/cli"
+    assert cli.main(["reports", f"{data_root}/sf0.001", out]) == 0
+    assert all(storage.is_complete(spark, f"{out}/{n}") for n in batch.REPORT_ORDER)
