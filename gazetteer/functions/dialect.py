@@ -39,7 +39,8 @@ def decimal_pattern(scale: int) -> str:
 
 def is_malformed(line: Column) -> Column:
     """True when the line ends in an unpaired backslash."""
-    return (F.length(F.regexp_extract(line, TRAILING_BACKSLASHES, 1)) % 2) == 1
+    odd = (F.length(F.regexp_extract(line, TRAILING_BACKSLASHES, 1)) % 2) == 1
+    return F.when(line.endswith("\\"), odd).otherwise(F.lit(False))
 
 
 def split_fields(line: Column) -> Column:
@@ -49,7 +50,10 @@ def split_fields(line: Column) -> Column:
     included, is matched as ``field,``. Only meaningful for lines that are not
     malformed: a trailing lone backslash would swallow that separator.
     """
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    escaped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    # Without a backslash every comma separates: a plain split gives the same
+    # fields, trailing empty ones included, much faster.
+    return F.when(line.contains("\\"), escaped).otherwise(F.split(line, ",", -1))
 
 
 def decode_field(raw: Column) -> Column:
