@@ -8,6 +8,8 @@ so a job that needs both scans and splits the lines once.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,32 +38,18 @@ def _field_ok(text: Column, value: Column, f: Field) -> Column:
     return F.lit(True)
 
 
-def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line",
-                escapes: bool = True) -> DataFrame:
-    """All rows of ``lines`` with the layout's typed fields and ``reason``.
-
-    The reasons, in the order they are tested: ``backslash`` (the line ends in
-    an unpaired backslash), ``field_count`` (not exactly the layout's number of
-    fields; a blank line has one empty field), then the layout's own checks.
-    Typed fields are only meaningful where ``reason`` is null.
-
-    With ``escapes=False`` the line is split at every comma and fields are
-    taken as written: ``\\,`` ends a field and ``\\N`` is text. This reads
-    files written by tools that do not escape, and reproduces readers that
-    ignore the escapes.
-
-    Each line is split and decoded once, by a one-row generator: the optimizer
-    pushes filters on ``reason`` through projections by inlining them, which
-    would repeat the split for every field that a check reads, but it cannot
-    push a filter below the generator that produces its input.
-    """
+@functools.lru_cache(maxsize=64)
+def _parse_columns(layout: Layout, line_col: str, escapes: bool, context_id: str):
+    """The generator, typed fields and reason of a layout, built once per
+    Spark context: they are unresolved expression trees, so every DataFrame
+    can share them, and building them costs hundreds of JVM calls."""
+    del context_id
     line = F.col(line_col)
     if escapes:
         malformed, fields = dialect.is_malformed(line), dialect.split_fields(line)
     else:
         malformed, fields = F.lit(False), F.split(line, ",", -1)
     once = F.explode(F.array(F.struct(malformed.alias("malformed"), fields.alias("fields"))))
-    staged = lines.select("*", once.alias(_RAW))
     texts: dict[str, Column] = {}
     values: dict[str, Column] = {}
     for pos, f in enumerate(layout.fields):
@@ -69,21 +57,41 @@ def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line",
         texts[f.name] = dialect.decode_field(raw) if escapes else raw
         values[f.name] = _typed(texts[f.name], f)
 
+    size = F.size(F.col(f"{_RAW}.fields"))
     reason = F.when(F.col(f"{_RAW}.malformed"), F.lit("backslash")).when(
-        (F.size(F.col(f"{_RAW}.fields")) != layout.width) if layout.exact
-        else (F.size(F.col(f"{_RAW}.fields")) < layout.width), F.lit("field_count")
-    )
+        (size != layout.width) if layout.exact else (size < layout.width), F.lit("field_count"))
     for name, names in layout.checks:
         ok = F.lit(True)
         for n in names:
             ok = ok & _field_ok(texts[n], values[n], layout.field(n))
         reason = reason.when(~ok, F.lit(name))
+    typed = [values[f.name].alias(f.name) for f in layout.fields]
+    return once.alias(_RAW), typed, reason.alias(REASON)
 
-    return staged.select(
-        *[c for c in lines.columns],
-        *[values[f.name].alias(f.name) for f in layout.fields],
-        reason.alias(REASON),
-    )
+
+def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line",
+                escapes: bool = True) -> DataFrame:
+    """All rows of ``lines`` with the layout's typed fields and ``reason``.
+
+    The reasons, in the order they are tested: ``backslash`` (the line ends in
+    an unpaired backslash), ``field_count`` (not exactly the layout's number of
+    fields; a blank line has one empty field), then the layout's own checks.
+    Typed fields are only meaningful where ``reason`` is null.
+
+    With ``escapes=False`` the line is split at every comma and fields are
+    taken as written: ``\\,`` ends a field and ``\\N`` is text. This reads
+    files written by tools that do not escape, and reproduces readers that
+    ignore the escapes.
+
+    Each line is split and decoded once, by a one-row generator: the optimizer
+    pushes filters on ``reason`` through projections by inlining them, which
+    would repeat the split for every field that a check reads, but it cannot
+    push a filter below the generator that produces its input.
+    """
+    context = lines.sparkSession.sparkContext.applicationId
+    once, typed, reason = _parse_columns(layout, line_col, escapes, context)
+    staged = lines.select("*", once)
+    return staged.select(*lines.columns, *typed, reason)
 
 
 def valid_records(lines: DataFrame, layout: Layout, keep: list[str] | None = None,
