@@ -85,7 +85,8 @@ def load_cities(spark: SparkSession, tables_dir: str, table_root: str | None = N
     return the table. Invalid lines go to the quarantine folder."""
     root = _out(spark, table_root, "current_cities")
     quarantine = quarantine_root or f"{root.rstrip('/')}_quarantine"
-    city_table.upsert_city_lines(spark, landed.city_lines(spark, tables_dir), root, quarantine)
+    city_table.upsert_city_lines(spark, landed.city_lines(spark, tables_dir), root, quarantine,
+                                 compact_every=1)
     return city_table.current_table_or_empty(spark, root)
 
 
