@@ -19,7 +19,7 @@ from gazetteer.plans import batch, cities, city_table, countries, deliveries, ge
 from gazetteer.plans import history, sketches
 from gazetteer.sources import landed, storage
 from gazetteer.sources.layouts import COUNTRY, COUNTRY_LANGUAGE
-from gazetteer.sources.sinks import dialect_line, read_lines, tsv_lines, write_lines
+from gazetteer.sources.sinks import dialect_line, read_lines, tsv_lines, write_lines, write_tsv
 from gazetteer.sources.text_files import read_delimited_folders, scan_text_files
 
 
@@ -51,8 +51,25 @@ def parse_city_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parsed_cities(spark, tables_dir)
 
 
-def quarantine_city_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cities.quarantine_city_lines(landed.city_lines(spark, tables_dir))
+def _stored(spark: SparkSession, df: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table (failing if it exists) and read it back."""
+    path = _out(spark, output, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _report(spark: SparkSession, df: DataFrame, output: str | None) -> DataFrame:
+    """With ``output``, also write the report as a sorted tab-separated folder."""
+    if output is not None:
+        write_tsv(df, output)
+    return df
+
+
+def quarantine_city_lines(spark: SparkSession, tables_dir: str,
+                          output: str | None = None) -> DataFrame:
+    """Invalid city lines with their reasons, written to their own table."""
+    return _stored(spark, cities.quarantine_city_lines(landed.city_lines(spark, tables_dir)),
+                   output, "quarantine_city_lines")
 
 
 def parse_country_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,9 +80,13 @@ def parse_country_language_lines(spark: SparkSession, tables_dir: str) -> DataFr
     return _languages(spark, tables_dir)
 
 
-def quarantine_reference_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.quarantine_reference_lines(
+def quarantine_reference_lines(spark: SparkSession, tables_dir: str,
+                               output: str | None = None) -> DataFrame:
+    """Invalid country and language lines with their reasons, written to
+    their own table."""
+    bad = countries.quarantine_reference_lines(
         landed.country_lines(spark, tables_dir), landed.country_language_lines(spark, tables_dir))
+    return _stored(spark, bad, output, "quarantine_reference_lines")
 
 
 def city_population_values(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -116,16 +137,19 @@ def new_cities_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- city reports ----------------------------------------------------------------
 
-def large_cities(spark: SparkSession, tables_dir: str, threshold: int = 30000) -> DataFrame:
-    return cities.large_cities(_current(spark, tables_dir), threshold)
+def large_cities(spark: SparkSession, tables_dir: str, threshold: int = 30000,
+                 output: str | None = None) -> DataFrame:
+    return _report(spark, cities.large_cities(_current(spark, tables_dir), threshold), output)
 
 
-def district_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cities.district_cities(_current(spark, tables_dir))
+def district_cities(spark: SparkSession, tables_dir: str,
+                    output: str | None = None) -> DataFrame:
+    return _report(spark, cities.district_cities(_current(spark, tables_dir)), output)
 
 
-def cities_per_district(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cities.cities_per_district(_current(spark, tables_dir))
+def cities_per_district(spark: SparkSession, tables_dir: str,
+                        output: str | None = None) -> DataFrame:
+    return _report(spark, cities.cities_per_district(_current(spark, tables_dir)), output)
 
 
 def cities_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,9 +212,9 @@ def frequent_city_names_approx(spark: SparkSession, tables_dir: str, support: fl
 # -- country and language reports ------------------------------------------------
 
 def official_language_countries(spark: SparkSession, tables_dir: str, language: str = "English",
-                                flag: str = "T") -> DataFrame:
-    return countries.official_language_countries(
-        _countries(spark, tables_dir), _languages(spark, tables_dir), language, flag)
+                                flag: str = "T", output: str | None = None) -> DataFrame:
+    return _report(spark, countries.official_language_countries(
+        _countries(spark, tables_dir), _languages(spark, tables_dir), language, flag), output)
 
 
 def official_language_all_countries(spark: SparkSession, tables_dir: str) -> DataFrame:

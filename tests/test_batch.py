@@ -63,3 +63,14 @@ def test_command_line_runs_the_batch(spark, scratch, data_root):
     out = f"{scratch}/cli"
     assert cli.main(["reports", f"{data_root}/sf0.001", out]) == 0
     assert all(storage.is_complete(spark, f"{out}/{n}") for n in batch.REPORT_ORDER)
+
+
+def test_single_report_writes_its_folder(spark, scratch, data_root):
+    from gazetteer import jobs
+    out = f"{scratch}/large"
+    df = jobs.large_cities(spark, f"{data_root}/sf0.001", output=out)
+    lines = _folder_text(out).splitlines()
+    assert len(lines) == df.count()
+    assert lines == sorted(lines, key=lambda x: [p.encode() for p in x.split("\t")])
+    with pytest.raises(Exception):
+        jobs.large_cities(spark, f"{data_root}/sf0.001", output=out)
