@@ -277,6 +277,10 @@ def cities_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geography.cities_with_country(_current(spark, tables_dir), _countries(spark, tables_dir))
 
 
+def cities_per_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geography.cities_per_continent(_current(spark, tables_dir), _countries(spark, tables_dir))
+
+
 def orphan_city_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geography.orphan_city_countries(_current(spark, tables_dir),
                                            _countries(spark, tables_dir))
