@@ -12,6 +12,10 @@ without reading any file whole:
 * a file whose size exceeds the bytes of its lines plus line feeds by the
   three bytes of U+FEFF started with a byte order mark, which is put back on
   its first line.
+
+Files are UTF-8 with line feeds ending their lines, as the landing dialect
+prescribes; a carriage return before a line feed would be counted as part of
+the gap.
 """
 
 from __future__ import annotations
