@@ -14,7 +14,8 @@ distributed prefix sum instead:
 4. add each run's offset back with a join on (partition, group).
 
 The partitioned rows are stored once (see :func:`materialize`) so that steps
-2 and 3 see the same partition ids.
+2 and 3 see the same partition ids. Ranks skip step 2's window: within a
+sorted partition a row's position in its run follows from its row id.
 """
 
 from __future__ import annotations
@@ -84,8 +85,34 @@ def prefix_sum(df: DataFrame, group: Sequence[str], order: Sequence[Column],
 
 
 def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                       name: str = "rank") -> DataFrame:
+                       name: str = "rank", partitions: int | None = None) -> DataFrame:
     """1-based position of each row in its group by ``order`` (a total order),
-    without sending a group to a single task."""
-    counted = prefix_sum(df, group, order, F.lit(1), "_before")
-    return counted.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")
+    without sending a group to a single task.
+
+    A special case of the prefix sum that needs no window: after range
+    partitioning and sorting within partitions, a run of one group in one
+    partition is a contiguous block of rows, so a row's position in its run is
+    its ``monotonically_increasing_id`` minus the run's first one. Both are
+    stored with the rows, and only the small run table is aggregated.
+    """
+    n = partitions or _partitions(df)
+    group = list(group)
+    keys = [F.col(g).asc_nulls_first() for g in group]
+    ranged = materialize(
+        df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id()))
+    runs = ranged.groupBy(_PID, *group).agg(F.min("_row").alias("_first"),
+                                           F.count(F.lit(1)).alias("_run_rows"))
+    offsets = runs.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_run_rows").over(
+            Window.partitionBy(*group).orderBy(_PID)
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("bigint")),
+    ).select(F.col(_PID).alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group],
+             "_first", "_offset")
+    cond = [F.col(_PID) == F.col("_o_pid")] + [
+        F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group]
+    joined = ranged.join(offsets, cond, "inner")
+    position = F.col("_offset") + (F.col("_row") - F.col("_first")) + 1
+    return joined.select(*df.columns, position.cast("int").alias(name))
