@@ -30,8 +30,14 @@ from gazetteer.sources import storage
 _PID = "_pid"
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _by_range(df: DataFrame, keys: list[Column], order: Sequence[Column],
+              partitions: int | None) -> DataFrame:
+    """Range-partition by (keys, order). Without an explicit count the
+    shuffle uses ``spark.sql.shuffle.partitions`` and AQE may merge adjacent
+    small partitions, which keeps every partition a contiguous range."""
+    if partitions:
+        return df.repartitionByRange(partitions, *keys, *order)
+    return df.repartitionByRange(*keys, *order)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -59,12 +65,10 @@ def prefix_sum(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     ``order`` must be a total order within each group (add a unique tiebreak).
     Null group values form groups of their own.
     """
-    n = partitions or _partitions(df)
     group = list(group)
     weighted = df.withColumn("_w", weight.cast("bigint"))
-    ranged = materialize(weighted.repartitionByRange(
-        n, *[F.col(g).asc_nulls_first() for g in group], *order).withColumn(
-        _PID, F.spark_partition_id()))
+    ranged = materialize(_by_range(weighted, [F.col(g).asc_nulls_first() for g in group],
+                                   order, partitions).withColumn(_PID, F.spark_partition_id()))
     run = Window.partitionBy(_PID, *group).orderBy(*order)
     local = ranged.withColumn(
         "_local", F.coalesce(F.sum("_w").over(run.rowsBetween(Window.unboundedPreceding, -1)),
@@ -95,11 +99,10 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     its ``monotonically_increasing_id`` minus the run's first one. Both are
     stored with the rows, and only the small run table is aggregated.
     """
-    n = partitions or _partitions(df)
     group = list(group)
     keys = [F.col(g).asc_nulls_first() for g in group]
     ranged = materialize(
-        df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+        _by_range(df, keys, order, partitions).sortWithinPartitions(*keys, *order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id()))
     runs = ranged.groupBy(_PID, *group).agg(F.min("_row").alias("_first"),
