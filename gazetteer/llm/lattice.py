@@ -1,24 +1,24 @@
 """Language-model scores from a lattice of subwords.
 
-The model writes a text word by word and then ends it. A word comes either whole,
-from the words counted in the training documents, or is spelled from the pieces
-of an existing subword vocabulary: a first piece, more pieces, and a stop. A word
-can usually be spelled in many ways, and its probability is the sum over all of
-them, found with a forward recursion in log space over its lattice of pieces. Or
-it repeats a word that the text has already used, as likely as its share so far.
-The probability of a text is a true marginal: neither a segmentation nor a source
-of a word is chosen.
-
-The vocabulary file says which pieces exist but not how likely they are (its
-scores are merge ranks), so pieces are weighted by how often they occur in the
-vocabulary's own segmentation of the distinct training words.
+The model writes a text in one of the languages it has learnt, word by word, and
+then ends it. A word comes either whole, from the words counted in the training
+documents, or is spelled from the pieces of an existing subword vocabulary: a first
+piece, more pieces, and a stop. A word can usually be spelled in many ways, and its
+probability is the sum over all of them, found with a forward recursion in log space
+over its lattice of pieces. Or it repeats a word that the text has already used, as
+likely as its share so far. The probability of a text is a true marginal: neither a
+language, nor a segmentation, nor a source of a word is chosen.
+
+The vocabulary file says which pieces exist but not how likely they are (its scores
+are merge ranks), so each language weighs pieces by how often they occur in the
+vocabulary's own segmentation of its distinct training words.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,93 +30,109 @@ from gazetteer.operators.ordered import materialize
 
 #: Text is scored in chunks of about so many bytes, each with a dictionary of its
 #: own distinct words.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 16 << 20
 #: Distinct words that a task holds before it hands on what it has counted.
 HELD_WORDS = 400_000
 
+#: A language is modelled by itself if it has this share of the training text;
+#: smaller ones are modelled together.
+LANGUAGE_SHARE = 0.05
 #: Chance that the next word repeats an earlier one of its text.
-REPEATS = 0.2
+REPEATS = 0.1
+#: Chance that a word new to a language comes from the words of all languages.
+BORROWED = 0.15
+#: Weight of a piece beside how often it was seen, so that any word can be spelled.
+UNSEEN = 0.01
 
 _START = "▁"
 
 
-def _log_add(a: float, b: float) -> float:
-    if a < b:
-        a, b = b, a
-    return a if b == -math.inf else a + math.log1p(math.exp(b - a))
-
-
 class Speller:
-    """Probability of spelling a word, over all its segmentations."""
+    """Log probabilities of spelling a word in each of several languages, over all
+    its segmentations."""
 
-    def __init__(self, first: dict[bytes, float], later: dict[bytes, float]):
-        """Weights of pieces that can begin a word, and of those that continue
-        it; in ``later``, the empty piece is the stop."""
+    def __init__(self, first: dict[bytes, Sequence[float]], later: dict[bytes, Sequence[float]]):
+        """Weights (one per language) of the pieces that can begin a word, and of
+        those that continue it; in ``later``, the empty piece is the stop."""
         self.first, self.later = self._table(first), self._table(later)
         self.stop = self.later[b""]
 
     @staticmethod
-    def _table(weights: dict[bytes, float]) -> dict[bytes, float]:
-        """Log probabilities; prefixes of pieces are present with -inf, so that
-        a search along a word knows when no longer piece can follow."""
-        total = math.fsum(weights.values())
-        table = {piece[:n]: -math.inf for piece in weights for n in range(len(piece))}
-        return table | {piece: math.log(w / total) for piece, w in weights.items()}
-
-    def log_probability(self, word: bytes) -> float:
-        forward = [-math.inf] * (len(word) + 1)
-        for end in range(len(word) + 1):
+    def _table(weights: dict[bytes, Sequence[float]]) -> dict[bytes, tuple]:
+        """Log probabilities. Prefixes of pieces are present without any, so that a
+        search along a word knows when no longer piece can follow."""
+        shares = np.log(np.array(list(weights.values()), dtype=float))
+        shares -= np.logaddexp.reduce(shares, axis=0)
+        table = {piece[:n]: () for piece in weights for n in range(len(piece))}
+        return table | dict(zip(weights, map(tuple, shares.tolist())))
+
+    def log_probabilities(self, word: bytes) -> list[float]:
+        size, exp, log1p = len(word), math.exp, math.log1p
+        forward: list = [None] * (size + 1)
+        for end in range(size + 1):
             p = self.first.get(word[:end])
             if p is None:
                 break
-            forward[end] = p
+            forward[end] = p or None
         later = self.later
-        for start in range(len(word)):
+        for start in range(size):
             so_far = forward[start]
-            if so_far == -math.inf:
+            if so_far is None:
                 continue
-            for end in range(start + 1, len(word) + 1):
+            for end in range(start + 1, size + 1):
                 p = later.get(word[start:end])
                 if p is None:
                     break
-                if p != -math.inf:
-                    forward[end] = _log_add(forward[end], so_far + p)
-        return forward[-1] + self.stop
-
-
-def log_text(words: list, log_new: list[float], log_end: float) -> float:
-    """Log probability of a text's words and its end. ``log_new`` has that of
-    each word where the text does not repeat itself."""
-    if not words:
+                if not p:
+                    continue
+                new = [a + b for a, b in zip(so_far, p)]
+                known = forward[end]
+                forward[end] = new if known is None else [
+                    a + log1p(exp(b - a)) if a > b else b + log1p(exp(a - b)) for a, b in zip(known, new)]
+        if forward[size] is None:
+            return [-math.inf] * len(self.stop)
+        return [a + b for a, b in zip(forward[size], self.stop)]
+
+
+def log_text(words: np.ndarray, log_new: np.ndarray, log_end: np.ndarray) -> np.ndarray:
+    """Log probability, in each language, of a text's words and its end. ``words``
+    are numbers that tell words apart, and ``log_new`` has a row for each, with its
+    log probability in each language where the text does not repeat itself."""
+    n = len(words)
+    if not n:
         return log_end
-    seen: dict = {}
-    earlier = []
-    for word in words:
-        n = seen.get(word, 0)
-        earlier.append(n)
-        seen[word] = n + 1
-    new, keep = np.array(log_new), math.log(1 - REPEATS)
-    new[1:] += keep
-    with np.errstate(divide="ignore"):
-        again = np.log(np.array(earlier) * REPEATS) - np.log(np.maximum(np.arange(len(words)), 1))
-    return float(np.logaddexp(new, again).sum()) + keep + log_end
+    order = np.argsort(words, kind="stable")
+    first = np.flatnonzero(np.diff(words[order], prepend=-1))
+    earlier = np.empty(n)
+    earlier[order] = np.arange(n) - np.repeat(first, np.diff(first, append=n))
+    keep = math.log(1 - REPEATS)
+    new = log_new + keep
+    new[0] -= keep
+    repeated = np.flatnonzero(earlier)
+    again = np.log(earlier[repeated] * REPEATS / repeated)
+    new[repeated] = np.logaddexp(new[repeated], again[:, None])
+    return new.sum(axis=0) + keep + log_end
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of (text, weight) rows with the sum of their weights."""
-    counts: Counter = Counter()
+    """Words of (text, language) rows with their numbers, and without any for texts
+    without a language, which are not learnt from."""
+    counts: dict[int | None, Counter] = {}
 
     def out():
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+        for language, own in counts.items():
+            n = pa.array([0] * len(own) if language is None else list(own.values()), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(own), pa.binary()), pa.array([language] * len(own), pa.int32()), n],
+                ["word", "language", "n"])
 
     for batch in batches:
-        for text in batch.column(0):
-            counts.update((text.as_py() or b"").lower().split())
-            if len(counts) > HELD_WORDS:
-                yield out()
-                counts.clear()
-    yield out()
+        for text, language in zip(batch.column("text"), batch.column("language").to_pylist()):
+            counts.setdefault(language, Counter()).update(text.as_py().lower().split())
+        if sum(map(len, counts.values())) > HELD_WORDS:
+            yield from out()
+            counts.clear()
+    yield from out()
 
 
 def _chunk_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,63 +146,86 @@ def _chunk_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for chunk, text in zip(batch.column("chunk").to_pylist(), batch.column("text")):
-            held.setdefault(chunk, set()).update((text.as_py() or b"").lower().split())
+            held.setdefault(chunk, set()).update(text.as_py().lower().split())
         if sum(map(len, held.values())) > HELD_WORDS:
             yield from out()
             held.clear()
     yield from out()
 
 
-def _piece_weights(words: DataFrame, model: bytes) -> tuple[dict[bytes, float], dict[bytes, float]]:
-    """Weights of first and later pieces, from the segmentation of each distinct
-    word. Every piece weighs at least a half, so that any word can be spelled."""
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return np.asarray(column.flatten()).reshape(-1, width)
+
+
+def _piece_weights(words: DataFrame, languages: int, model: bytes) -> tuple[dict, dict]:
+    """Weights of first and later pieces in each language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        first, later = Counter(), Counter()
+        stop = pieces.vocab_size()
+        seen = np.zeros((2, stop + 1, languages), dtype=np.int64)
         for batch in batches:
-            texts = [w.decode("utf-8", "replace") for w in batch.column(0).to_pylist()]
-            for ids in pieces.encode(texts, num_threads=1):
-                first.update(ids[:1])
-                later.update(ids[1:])
-                later[-1] += 1
-        rows = [(True, k, n) for k, n in first.items()] + [(False, k, n) for k, n in later.items()]
+            own = _matrix(batch.column("counts"), languages) > 0
+            texts = [w.decode("utf-8", "replace") for w in batch.column("word").to_pylist()]
+            for ids, where in zip(pieces.encode(texts, num_threads=1), own):
+                seen[0, ids[:1], where] += 1
+                for i in ids[1:]:
+                    seen[1, i, where] += 1
+                seen[1, stop, where] += 1
+        place, piece, language = np.nonzero(seen)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([], [], []),
-                                            (pa.bool_(), pa.int64(), pa.int64()))], ["is_first", "id", "n"])
+            [pa.array(c, pa.int64()) for c in (place, piece, language, seen[place, piece, language])],
+            ["place", "piece", "language", "n"])
 
-    # At most two rows per piece of the vocabulary.
-    counted = {(r["is_first"], r["id"]): r["n"]
-               for r in words.mapInArrow(count, "is_first boolean, id bigint, n bigint")
-               .groupBy("is_first", "id").agg(F.sum("n").alias("n")).collect()}
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-    first, later = {}, {b"": 0.5 + counted.get((False, -1), 0)}
-    for i in range(pieces.vocab_size()):
+    stop = pieces.vocab_size()
+    seen = np.full((2, stop + 1, languages), UNSEEN)
+    # At most two rows per piece of the vocabulary and language.
+    found = (words.where(F.exists("counts", lambda n: n > 0)).select("word", "counts")
+             .mapInArrow(count, "place bigint, piece bigint, language bigint, n bigint")
+             .groupBy("place", "piece", "language").agg(F.sum("n").alias("n")).toArrow())
+    place, piece, language, n = (found.column(c).to_numpy() for c in ("place", "piece", "language", "n"))
+    seen[place, piece, language] += n
+    first, later = {}, {b"": seen[1, stop]}
+    for i in range(stop):
         if pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i):
             continue
         piece = pieces.id_to_piece(i)
         if pieces.is_byte(i):
-            later[bytes([int(piece[1:-1], 16)])] = 0.5 + counted.get((False, i), 0)
-        elif _START not in piece[1:]:
-            text = piece.removeprefix(_START).encode()
-            if piece.startswith(_START):
-                first[text] = 0.5 + counted.get((True, i), 0)
-            else:
-                later[text] = later.get(text, 0.5) + counted.get((False, i), 0)
-    first.setdefault(b"", 0.5)
+            later.setdefault(bytes([int(piece[1:-1], 16)]), seen[1, i])
+        elif piece.startswith(_START):
+            if _START not in piece[1:]:
+                first[piece[1:].encode()] = seen[0, i]
+        elif _START not in piece:
+            later[piece.encode()] = seen[1, i]
+    first.setdefault(b"", np.full(languages, UNSEEN))
     return first, later
 
 
+def _language_number(texts: DataFrame) -> tuple[Column, int]:
+    """Column with the number of a row's language, and how many there are. Other
+    languages than the large ones are the last number."""
+    sizes = materialize(texts.where("train").groupBy("language").agg(F.sum(F.octet_length("text") + 1).alias("size")))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    large = [r["language"] for r in sizes.where(F.col("size") >= F.lit(LANGUAGE_SHARE * total)).orderBy("language").collect()]
+    number = F.coalesce(*[F.when(F.col("language").eqNullSafe(F.lit(v)), i) for i, v in enumerate(large)], F.lit(len(large)))
+    return number.cast("int"), len(large) + (not large or sizes.count() > len(large))
+
+
 def score_texts(documents: DataFrame, train: Column, vocabulary: str) -> DataFrame:
     """Score every text, learning from the documents for which ``train`` holds.
 
-    Needs ``doc_id`` and ``text``; ``vocabulary`` is the path of a SentencePiece
-    model, read where this function is called. Tokens are the words of the text
-    (A-Z lower-cased, ended by ASCII white space) and one end. Returns one row
-    per input row:
+    Needs ``doc_id``, ``text`` and ``lang``; ``vocabulary`` is the path of a
+    SentencePiece model, read where this function is called. Tokens are the words of
+    the text (A-Z lower-cased, ended by ASCII white space) and one end. Languages
+    only group the training documents: the score of a text does not depend on its
+    own ``lang``. Returns one row per input row:
 
     * ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training) and
       ``train_tokens`` (tokens of all training documents);
-    * ``base_score``: the log10 probability under add-half word counts;
+    * ``base_score``: the log10 probability under add-half word counts, which give
+      each unseen word the same weight, however many there are;
     * ``score``: the log10 probability of the text under the model.
 
     A null text counts as empty: it consists of its end. Repeated rows are scored
@@ -195,66 +234,71 @@ def score_texts(documents: DataFrame, train: Column, vocabulary: str) -> DataFra
     with open(vocabulary, "rb") as file:
         model = file.read()
     texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
-                             F.coalesce(train, F.lit(False)).alias("train"))
-    size = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count_if("train").alias("ends")).first()
-    ends = size["ends"]
+                             F.col("lang").cast("string").alias("language"), F.coalesce(train, F.lit(False)).alias("train"))
+    number, languages = _language_number(texts)
+    counted = texts.select("text", F.when(F.col("train"), number).alias("language"))
     words = materialize(
-        texts.where("train").select("text").mapInArrow(_count_words, "word binary, n bigint")
-        .groupBy("word").agg(F.sum("n").alias("n")))
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("distinct"),
-                       F.count_if(F.col("n") == 1).alias("once")).first()
-    n, distinct = totals["n"] + ends, totals["distinct"] + (ends > 0)
+        counted.mapInArrow(_count_words, "word binary, language int, n bigint").groupBy("word")
+        .agg(F.array(*[F.sum(F.when(F.col("language") == k, F.col("n")).otherwise(0)) for k in range(languages)]).alias("counts")))
+    every = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    totals = words.agg(F.count_if(every > 0).alias("distinct"),
+                       *[F.coalesce(F.sum(F.col("counts")[k]), F.lit(0)).alias(f"n{k}") for k in range(languages)],
+                       *[F.count_if(F.col("counts")[k] == 1).alias(f"once{k}") for k in range(languages)]).first()
+    of_language = {r["language"]: r["ends"] for r in counted.where("language is not null").groupBy("language")
+                   .agg(F.count(F.lit(1)).alias("ends")).collect()}
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    ends = np.array([of_language.get(k, 0) for k in range(languages)])
+    # One end more than seen, so that a text can always end.
+    n = np.array([totals[f"n{k}"] for k in range(languages)]) + ends + 1
+    tokens = int(n.sum()) - languages
+    distinct = totals["distinct"] + (tokens > 0)
     # The chance that the next word is new, from the words seen once (Good-Turing).
-    spelled = (totals["once"] + 1) / (n + 2)
-    weights = documents.sparkSession.sparkContext.broadcast(_piece_weights(words.select("word"), model))
+    new = (np.array([totals[f"once{k}"] for k in range(languages)]) + 1) / (n + 1)
+    log_end = np.log((1 - new) * (ends + 1) / n + new * BORROWED * (ends + 1).sum() / n.sum())
+    log_spelled, log_language = np.log(new * (1 - BORROWED)), np.log(n / n.sum())
+    speller_weights = documents.sparkSession.sparkContext.broadcast(_piece_weights(words, languages, model))
 
-    def log_word(count: int, spelling: float) -> float:
-        whole = math.log((1 - spelled) * count / n) if count else -math.inf
-        return _log_add(whole, math.log(spelled) + spelling)
-
-    def log10_base(count: int) -> float:
-        return math.log10((count + 0.5) / (n + 0.5 * (distinct + 1)))
-
-    log_end = math.log((1 - spelled) * (ends / n if ends else 1.0))
+    def log10_base(counts):
+        return np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = Speller(*weights.value)
-        last, p = None, 0.0
+        speller = Speller(*speller_weights.value)
         for batch in batches:
-            scores = []
-            for word, count in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
-                if word != last:
-                    last, p = word, log_word(count or 0, speller.log_probability(word))
-                scores.append(p)
+            if not len(batch):
+                continue
+            counts = _matrix(batch.column("counts"), languages)
+            total = counts.sum(axis=1)
+            whole = (1 - new) * counts / n + new * BORROWED * total[:, None] / n.sum()
+            spelled = np.array([speller.log_probabilities(w) for w in batch.column("word").to_pylist()]) + log_spelled
+            with np.errstate(divide="ignore"):
+                p = np.logaddexp(np.log(whole), spelled).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("chunk"), batch.column("word"), batch.column("n"), pa.array(scores, pa.float64())],
-                ["chunk", "word", "n", "p"])
+                [batch.column("word"), pa.array(total), pa.FixedSizeListArray.from_arrays(pa.array(p.ravel()), languages)
+                 .cast(pa.list_(pa.float32()))], ["word", "n", "p"])
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        base, model_p, known = {}, {}, set()
-        for word, count, p in zip(*(right.column(c).to_pylist() for c in ("word", "n", "p"))):
-            base[word], model_p[word] = log10_base(count or 0), p
-            if count:
-                known.add(word)
+        index = {w: i for i, w in enumerate(right.column("word").to_pylist())}
+        counts, log_new = right.column("n").to_numpy(), _matrix(right.column("p"), languages).astype(float)
+        base, end = log10_base(counts), float(log10_base(int(ends.sum())))
         rows: list[list] = [[], [], [], []]
         for text in left.column("text"):
-            tokens = text.as_py().lower().split()
+            own = np.fromiter(map(index.__getitem__, text.as_py().lower().split()), dtype=np.int64)
+            p = log_text(own, log_new[own], log_end) + log_language
             for column, value in zip(rows, (
-                    len(tokens) + 1, sum(map(known.__contains__, tokens)) + (ends > 0),
-                    math.fsum(map(base.__getitem__, tokens)) + log10_base(ends),
-                    log_text(tokens, [*map(model_p.__getitem__, tokens)], log_end) / math.log(10))):
+                    len(own) + 1, np.count_nonzero(counts[own]) + (tokens > 0), float(base[own].sum()) + end,
+                    float(np.logaddexp.reduce(p)) / math.log(10))):
                 column.append(value)
         return pa.Table.from_arrays(
             [left.column("doc_id"), *(pa.array(c, t) for c, t in zip(rows, (pa.int64(), pa.int64(), pa.float64(), pa.float64())))],
             ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    chunks = 1 + (size["bytes"] or 0) // CHUNK_BYTES
+    chunks = 1 + size // CHUNK_BYTES
     dealt = texts.select(
         "doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")).repartition("chunk")
     weighed = (dealt.mapInArrow(_chunk_words, "chunk bigint, word binary")
-               .join(words, "word", "left").select("chunk", "word", "n")
-               .mapInArrow(weigh, "chunk bigint, word binary, n bigint, p double"))
+               .join(words.mapInArrow(weigh, "word binary, n bigint, p array<float>"), "word"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     return (dealt.groupBy("chunk").cogroup(weighed.groupBy("chunk"))
             .applyInArrow(score, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
-            .withColumn("train_tokens", F.lit(n).cast("bigint")))
+            .withColumn("train_tokens", F.lit(tokens).cast("bigint")))

@@ -50,54 +50,63 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def bin_bounds(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[list]:
-    """For each dimension, the ascending first values of at most ``2 ** bits``
-    bins that hold about equally many rows.
-
-    Counts every row, through one table of value frequencies: a value that
-    holds a third of all rows is one row there. Nulls are left out.
+def bin_bounds(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[list[tuple]]:
+    """For each dimension, at most ``2 ** bits`` pairs of a bin's first value and its
+    number, ascending.
+
+    A value's bin is the share of rows below it, so that bins hold about equally
+    many rows and a dimension of few values spreads over the whole range too. Counts
+    every row, through one table of value frequencies: a value that holds a third of
+    all rows is one row there. Nulls come first, in bin 0, and have no pair.
     """
-    kinds = {f.name: isinstance(f.dataType, StringType) for f in rows.schema}
     values = F.array(*[
         F.struct(F.lit(i).alias("dim"),
-                 (F.col(d) if kinds[d] else F.lit(None).cast("string")).alias("word"),
-                 (F.lit(None).cast("double") if kinds[d] else F.col(d).cast("double")).alias("number"))
-        for i, d in enumerate(dimensions)])
+                 (F.col(d) if is_text else F.lit(None).cast("string")).alias("word"),
+                 (F.lit(None).cast("double") if is_text else _number(d)).alias("number"))
+        for i, (d, is_text) in enumerate(_text_columns(rows, dimensions).items())])
     frequencies = (rows.select(F.explode(values).alias("v")).select("v.*")
-                   .where("word is not null or number is not null")
                    .groupBy("dim", "word", "number").agg(F.count(F.lit(1)).alias("n")))
     before = prefix_sum(frequencies, ["dim"], [F.col("word"), F.col("number")], F.col("n"), "before")
-    totals = {r["dim"]: r["n"] for r in before.groupBy("dim").agg(F.sum("n").alias("n")).collect()}
-    if not totals:
-        return [[] for _ in dimensions]
-    share = F.create_map(*[F.lit(x) for kv in totals.items() for x in kv])[F.col("dim")]
-    firsts = (before.groupBy("dim", F.floor(F.col("before") * (1 << bits) / share).alias("bin"))
+    total = rows.count()
+    firsts = (before.where("word is not null or number is not null")
+              .groupBy("dim", F.floor(F.col("before") * (1 << bits) / F.lit(max(total, 1))).alias("bin"))
               .agg(F.min(F.struct("word", "number")).alias("first")).collect())
     bounds: list[list] = [[] for _ in dimensions]
     for r in firsts:
-        bounds[r["dim"]].append(r["first"]["word"] if r["first"]["number"] is None else r["first"]["number"])
+        first = r["first"]["word"] if r["first"]["number"] is None else r["first"]["number"]
+        bounds[r["dim"]].append((first, r["bin"]))
     return [sorted(b) for b in bounds]
 
 
+def _text_columns(rows: DataFrame, dimensions: Sequence[str]) -> dict[str, bool]:
+    return {d: isinstance(rows.schema[d].dataType, StringType) for d in dimensions}
+
+
+def _number(column: str) -> Column:
+    """The column as a double, with null for what is no number."""
+    value = F.col(column).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
 def curve_position(rows: DataFrame, dimensions: Sequence[str], bits: int = 8) -> Column:
     """Column with each row's cell number along the curve; a null coordinate is
     the lowest cell of its dimension."""
     if not 0 < bits * len(dimensions) < 63:
         raise ValueError("the curve's cells must number less than 2 ** 63")
-    bounds = [np.array(b, dtype=object) for b in bin_bounds(rows, dimensions, bits)]
-    text = {f.name for f in rows.schema if isinstance(f.dataType, StringType)}
+    bounds = [(np.array([v for v, _ in b], dtype=object), np.array([n for _, n in b], dtype=np.int64))
+              for b in bin_bounds(rows, dimensions, bits)]
 
     @F.pandas_udf("bigint")
     def position(*columns: pd.Series) -> pd.Series:
         cells = np.zeros((len(columns), len(columns[0])), dtype=np.int64)
-        for d, column in enumerate(columns):
+        for cell, column, (firsts, numbers) in zip(cells, columns, bounds):
             known = column.notna().to_numpy()
-            if len(bounds[d]):
-                found = np.searchsorted(bounds[d], column[known].to_numpy(dtype=object), side="right")
-                cells[d, known] = np.maximum(found - 1, 0)
+            if known.any():
+                found = np.searchsorted(firsts, column[known].to_numpy(dtype=object), side="right")
+                cell[known] = numbers[np.maximum(found - 1, 0)]
         return pd.Series(hilbert_index(cells, bits))
 
-    return position(*[F.col(d) if d in text else F.col(d).cast("double") for d in dimensions])
+    return position(*[F.col(d) if is_text else _number(d) for d, is_text in _text_columns(rows, dimensions).items()])
 
 
 def hilbert_shards(rows: DataFrame, dimensions: Sequence[str], tiebreak: Sequence[str],

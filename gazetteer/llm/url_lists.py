@@ -95,8 +95,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: DataF
 
     starts = sorted({len(r) - r.find("/") for r, _ in rules})
     labels = F.split("host", r"\.")
-    sites = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    depths = F.array(*[F.lit(n) for n in sorted({r.split("/")[0].count(".") + 1 for r, _ in rules})]).cast("array<int>")
+    sites = F.transform(F.filter(depths, lambda n: n <= F.size(labels)),
+                        lambda n: F.array_join(F.slice(labels, -n, n), "."))
     fitting = F.filter(F.array(*[F.lit(n) for n in starts]).cast("array<int>"), lambda n: n <= F.length("path"))
     asked = F.flatten(F.transform(sites, lambda site: F.transform(
         fitting, lambda n: F.concat(F.lit("rule "), site, F.substring(F.col("path"), F.lit(1), n)))))
