@@ -1,6 +1,6 @@
 """The current-version rule and the stored city table's upsert."""
 
-from conftest import city_lines
+from landed_lines import city_lines
 
 from gazetteer.plans import cities, city_table
 from gazetteer.plans.history import city_history, population_changes
@@ -63,4 +63,4 @@ def test_upsert_is_idempotent(spark, scratch):
     assert once == twice
     direct = sorted(cities.current_cities(cities.parse_city_lines(everything)).collect())
     assert once == direct
-    assert city_table.committed_versions(spark, root) == [1, 2, 3]
+    assert list(city_table.committed_loads(spark, root)) == [1, 2, 3]
