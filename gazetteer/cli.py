@@ -1,6 +1,7 @@
 """Command line for the batch jobs, for use with ``spark-submit``.
 
     spark-submit --py-files gazetteer.zip gazetteer/cli.py reports TABLES OUTPUT [--resume]
+    spark-submit --py-files gazetteer.zip gazetteer/cli.py text-reports CITIES COUNTRIES LANGUAGES OUTPUT [--no-escapes]
     spark-submit --py-files gazetteer.zip gazetteer/cli.py load TABLES TABLE_ROOT
     spark-submit --py-files gazetteer.zip gazetteer/cli.py stream LANDING STATE CHECKPOINT
 
@@ -23,6 +24,11 @@ def main(argv: list[str] | None = None) -> int:
     reports.add_argument("output")
     reports.add_argument("--resume", action="store_true",
                          help="finish a stopped run, keeping completed folders")
+    texts = sub.add_parser("text-reports", help="write the report folders from three folders of text files")
+    for name in ("cities", "countries", "languages", "output"):
+        texts.add_argument(name)
+    texts.add_argument("--no-escapes", action="store_true",
+                       help="read the language report's files as plain text between commas")
     load = sub.add_parser("load", help="upsert the city lines into the stored city table")
     load.add_argument("tables")
     load.add_argument("table_root")
@@ -39,6 +45,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "reports":
         rows = jobs.run_reports(spark, args.tables, args.output, resume=args.resume)
         print(f"wrote {rows.count()} report lines under {args.output}")
+    elif args.command == "text-reports":
+        rows = jobs.run_reports_from_files(spark, args.cities, args.countries, args.languages, args.output,
+                                           escapes=not args.no_escapes)
+        print(f"wrote {rows.count()} report lines under {args.output}")
     elif args.command == "load":
         print(f"current cities: {jobs.load_cities(spark, args.tables, args.table_root).count()}")
     else:

@@ -58,18 +58,31 @@ def _stored(spark: SparkSession, df: DataFrame, output: str | None, name: str) -
     return spark.read.parquet(path)
 
 
-def _report(spark: SparkSession, df: DataFrame, output: str | None) -> DataFrame:
-    """With ``output``, also write the report as a sorted tab-separated folder."""
-    if output is not None:
-        write_tsv(df, output)
-    return df
+def _report(spark: SparkSession, report: DataFrame, invalid: DataFrame, output: str | None,
+            name: str) -> DataFrame:
+    """Write ``report`` as a sorted tab-separated folder and the invalid input
+    lines beside it (``_quarantine`` after its name), and return the report. It is
+    computed once, into a work table that both the folder and the caller read."""
+    path = _out(spark, output, name).rstrip("/")
+    rows = _stored(spark, report, None, name)
+    _stored(spark, invalid, f"{path}_quarantine", name)
+    write_tsv(rows, path)
+    return rows
+
+
+def _invalid_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cities.quarantine_city_lines(landed.city_lines(spark, tables_dir))
+
+
+def _invalid_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return countries.quarantine_reference_lines(
+        landed.country_lines(spark, tables_dir), landed.country_language_lines(spark, tables_dir))
 
 
 def quarantine_city_lines(spark: SparkSession, tables_dir: str,
                           output: str | None = None) -> DataFrame:
     """Invalid city lines with their reasons, written to their own table."""
-    return _stored(spark, cities.quarantine_city_lines(landed.city_lines(spark, tables_dir)),
-                   output, "quarantine_city_lines")
+    return _stored(spark, _invalid_cities(spark, tables_dir), output, "quarantine_city_lines")
 
 
 def parse_country_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,9 +97,7 @@ def quarantine_reference_lines(spark: SparkSession, tables_dir: str,
                                output: str | None = None) -> DataFrame:
     """Invalid country and language lines with their reasons, written to
     their own table."""
-    bad = countries.quarantine_reference_lines(
-        landed.country_lines(spark, tables_dir), landed.country_language_lines(spark, tables_dir))
-    return _stored(spark, bad, output, "quarantine_reference_lines")
+    return _stored(spark, _invalid_reference(spark, tables_dir), output, "quarantine_reference_lines")
 
 
 def city_population_values(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -131,6 +142,10 @@ def population_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.population_changes(_parsed_cities(spark, tables_dir))
 
 
+def city_counts_per_country_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.city_counts_per_country_day(landed.city_lines(spark, tables_dir), _parsed_cities(spark, tables_dir))
+
+
 def new_cities_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.new_cities_per_month(_parsed_cities(spark, tables_dir))
 
@@ -139,17 +154,20 @@ def new_cities_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def large_cities(spark: SparkSession, tables_dir: str, threshold: int = 30000,
                  output: str | None = None) -> DataFrame:
-    return _report(spark, cities.large_cities(_current(spark, tables_dir), threshold), output)
+    return _report(spark, cities.large_cities(_current(spark, tables_dir), threshold),
+                   _invalid_cities(spark, tables_dir), output, "large_cities")
 
 
 def district_cities(spark: SparkSession, tables_dir: str,
                     output: str | None = None) -> DataFrame:
-    return _report(spark, cities.district_cities(_current(spark, tables_dir)), output)
+    return _report(spark, cities.district_cities(_current(spark, tables_dir)),
+                   _invalid_cities(spark, tables_dir), output, "district_cities")
 
 
 def cities_per_district(spark: SparkSession, tables_dir: str,
                         output: str | None = None) -> DataFrame:
-    return _report(spark, cities.cities_per_district(_current(spark, tables_dir)), output)
+    return _report(spark, cities.cities_per_district(_current(spark, tables_dir)),
+                   _invalid_cities(spark, tables_dir), output, "cities_per_district")
 
 
 def cities_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,6 +202,10 @@ def district_population_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.district_population_rank(_current(spark, tables_dir))
 
 
+def rank_size_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cities.rank_size_per_country(_current(spark, tables_dir))
+
+
 def city_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.city_name_collisions(_current(spark, tables_dir))
 
@@ -196,8 +218,10 @@ def population_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.population_histogram(_current(spark, tables_dir))
 
 
-def population_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.population_quantiles_approx(_current(spark, tables_dir))
+def population_quantiles_approx(spark: SparkSession, tables_dir: str,
+                                probabilities: tuple[float, ...] = sketches.DEFAULT_PROBABILITIES,
+                                relative_error: float = 0.001) -> DataFrame:
+    return sketches.population_quantiles_approx(_current(spark, tables_dir), probabilities, relative_error)
 
 
 def distinct_districts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +238,8 @@ def frequent_city_names_approx(spark: SparkSession, tables_dir: str, support: fl
 def official_language_countries(spark: SparkSession, tables_dir: str, language: str = "English",
                                 flag: str = "T", output: str | None = None) -> DataFrame:
     return _report(spark, countries.official_language_countries(
-        _countries(spark, tables_dir), _languages(spark, tables_dir), language, flag), output)
+        _countries(spark, tables_dir), _languages(spark, tables_dir), language, flag),
+                   _invalid_reference(spark, tables_dir), output, "official_language_countries")
 
 
 def official_language_all_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,6 +327,13 @@ def urban_population_by_official_language(spark: SparkSession, tables_dir: str)
                                                            _languages(spark, tables_dir))
 
 
+def country_profiles(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The country table for lookups and dashboards, written as Parquet."""
+    profiles = geography.country_profiles(_countries(spark, tables_dir), _languages(spark, tables_dir),
+                                          _current(spark, tables_dir))
+    return _stored(spark, profiles, output, "country_profiles")
+
+
 def urban_share_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geography.urban_share_per_country(_current(spark, tables_dir),
                                              _countries(spark, tables_dir))
@@ -332,12 +364,12 @@ def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rel.project_columns(_parsed_cities(spark, tables_dir), ["country_code", "name"])
 
 
-def cast_int_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The population text of well-formed 5-field city lines converted with
-    the lenient integer cast (bad text gives null)."""
+def cast_int_column(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """The population text of well-formed 5-field city lines converted to an
+    integer. Bad text gives null, or with ``strict`` fails the job."""
     values = deliveries.city_population_values(landed.city_lines(spark, tables_dir))
     texts = values.select("file_name", "line_no", F.col("population_text").alias("population"))
-    return rel.cast_int_column(texts, "population", strict=False)
+    return rel.cast_int_column(texts, "population", strict=strict)
 
 
 def filter_greater_than(spark: SparkSession, tables_dir: str, threshold: int = 30000) -> DataFrame:
@@ -373,7 +405,7 @@ def sink_tsv(spark: SparkSession, tables_dir: str, output: str | None = None,
     """Write the large cities as headerless tab-separated text and return the
     lines read back."""
     path = _out(spark, output, "large_cities_tsv")
-    write_lines(tsv_lines(large_cities(spark, tables_dir, threshold)), path)
+    write_lines(tsv_lines(cities.large_cities(_current(spark, tables_dir), threshold)), path)
     return read_lines(spark, path)
 
 
@@ -383,8 +415,8 @@ def export_city_file(spark: SparkSession, tables_dir: str, output: str | None =
     current = _current(spark, tables_dir)
     lines = current.select("id", dialect_line(
         current, ["id", "name", "country_code", "district", "population"]).alias("line"))
-    path = _out(spark, output, "city_export")
-    write_lines(lines.orderBy("id"), path)
+    lines = _stored(spark, lines, None, "city_export_rows")
+    write_lines(lines.orderBy("id"), _out(spark, output, "city_export"))
     return lines
 
 
@@ -404,6 +436,26 @@ def scan_city_files(spark: SparkSession, folder: str) -> DataFrame:
     return scan_text_files(spark, folder)
 
 
+def run_reports_from_files(spark: SparkSession, cities_path: str, countries_path: str,
+                           languages_path: str, output_root: str | None = None,
+                           file_times: DataFrame | None = None, escapes: bool = True) -> DataFrame:
+    """The report batch over three folders of delivered text files.
+
+    ``file_times`` has ``file_name``, ``as_of`` and ``received_at`` of the city files;
+    without it, both times are when a file was last written. With ``escapes`` off, the
+    language report reads files whose writers did not escape commas.
+    """
+    if file_times is None:
+        written = F.col("_metadata.file_modification_time")
+        file_times = spark.read.text(cities_path).select(
+            F.col("_metadata.file_name").alias("file_name"), written.alias("as_of"),
+            written.alias("received_at")).distinct()
+    return batch.run_reports(
+        spark, scan_text_files(spark, cities_path).join(file_times, "file_name", "left"),
+        scan_text_files(spark, countries_path), scan_text_files(spark, languages_path),
+        _out(spark, output_root, "reports"), escapes=escapes)
+
+
 def country_languages_from_folders(spark: SparkSession, countries_path: str, languages_path: str,
                                    quarantine_path: str | None = None) -> DataFrame:
     """Read the country and language folders in one job, each by its own

@@ -163,6 +163,25 @@ def district_population_rank(current: DataFrame) -> DataFrame:
         .otherwise(F.col("population") / F.col("_total")).alias("district_share"))
 
 
+def rank_size_per_country(current: DataFrame) -> DataFrame:
+    """How steeply population falls with rank in each country, and how well that
+    follows the rank-size rule: the least-squares line of ln(population) on ln(rank)
+    over its cities with people, for countries with at least two of them.
+
+    ``exponent`` is the slope's size and ``r_squared`` the squared correlation; if all
+    populations are equal they are 0 and null. Ranks are a distributed prefix count.
+    """
+    peopled = current.where("population > 0").select("country_code", "id", "population")
+    ranked = rank_within_groups(peopled, ["country_code"], _by_population())
+    x, y = F.log("rank"), F.log("population")
+    even = F.min("population") == F.max("population")
+    return ranked.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("city_count"),
+        F.when(even, 0.0).otherwise(-F.try_divide(F.covar_pop(y, x), F.var_pop(x))).alias("exponent"),
+        F.when(~even, F.try_divide(F.pow(F.covar_pop(y, x), 2), F.var_pop(x) * F.var_pop(y)))
+        .alias("r_squared")).where("city_count >= 2")
+
+
 def city_name_collisions(current: DataFrame) -> DataFrame:
     """Names carried by current cities of two or more distinct country codes."""
     named = current.where(F.col("name").isNotNull())

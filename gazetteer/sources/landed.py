@@ -24,19 +24,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+#: Setting with the number of partitions that raw lines are dealt to before they are
+#: parsed. Unset, they are parsed as the scan splits them, without a shuffle.
+PARSE_PARTITIONS = "spark.gazetteer.parsePartitions"
+
+
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan over every core of the cluster when it yields fewer
-    partitions than that.
+    """Deal lines to as many partitions as ``PARSE_PARTITIONS`` says, if it is set.
 
-    Parsing lines is CPU work per line, so a table landed as one large file
-    with a single row group would otherwise be parsed by one task. A scan
-    that is already wide is left as it is. Hash partitioning on ``keys`` is
+    Parsing is CPU work per line, so a table landed as one large file with a single
+    row group is parsed by one task otherwise. Hash partitioning on ``keys`` is
     deterministic, so a retried task sees the same rows.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions), *keys) if partitions else df
 
 
 def city_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

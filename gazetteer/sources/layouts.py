@@ -123,7 +123,7 @@ COUNTRY_LANGUAGE = Layout(
 # Header line that some city files start with.
 CITY_HEADER = "ID,Name,CountryCode,District,Population"
 
-# The two leading country fields alone: with ``escapes=False`` a comma inside
+# The leading fields alone: with ``escapes=False`` a comma inside
 # a name shifts every later field, so only these positions can be read.
 COUNTRY_NAME = Layout(
     "country_name",
@@ -131,3 +131,10 @@ COUNTRY_NAME = Layout(
     checks=(("country_code", ("country_code",)),),
     exact=False,
 )
+
+COUNTRY_LANGUAGE_NAME = Layout(
+    "country_language_name",
+    (Field("country_code", required=True), Field("language"), Field("is_official")),
+    checks=(("country_code", ("country_code",)),),
+    exact=False,
+)

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import city_lines, ref_lines
+from landed_lines import city_lines, ref_lines
 
 from gazetteer.plans import batch
 from gazetteer.sources import storage

@@ -1,6 +1,6 @@
 """The four standard reports on hand-made rows, and their invariants."""
 
-from conftest import city_lines, ref_lines
+from landed_lines import city_lines, ref_lines
 from pyspark.sql import functions as F
 
 from gazetteer.operators import relational as rel
