@@ -3,7 +3,7 @@
 The model writes a text in one of the languages it has learnt, word by word, and
 then ends it. A word comes either whole, from the words counted in the training
 documents, or is spelled from the pieces of an existing subword vocabulary: a first
-piece, more pieces, and a stop. A word can usually be spelled in many ways, and its
+piece, then more, ending after any of them as likely as words of that length do. A word can usually be spelled in many ways, and its
 probability is the sum over all of them, found with a forward recursion in log space
 over its lattice of pieces. Or it repeats a word that the text has already used, as
 likely as its share so far. The probability of a text is a true marginal: neither a
@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ REPEATS = 0.1
 BORROWED = 0.15
 #: Weight of a piece beside how often it was seen, so that any word can be spelled.
 UNSEEN = 0.01
+#: Bytes of a word from which on the chance that it ends no longer depends on its length.
+LONGEST = 32
 
 _START = "▁"
 
@@ -51,11 +54,14 @@ class Speller:
     """Log probabilities of spelling a word in each of several languages, over all
     its segmentations."""
 
-    def __init__(self, first: dict[bytes, Sequence[float]], later: dict[bytes, Sequence[float]]):
+    def __init__(self, first: dict[bytes, Sequence[float]], later: dict[bytes, Sequence[float]],
+                 ends: np.ndarray):
         """Weights (one per language) of the pieces that can begin a word, and of
-        those that continue it; in ``later``, the empty piece is the stop."""
+        those that continue it. Row i of ``ends`` has the chances that a word ends
+        where a piece has ended after i bytes; the last row holds for all beyond."""
         self.first, self.later = self._table(first), self._table(later)
-        self.stop = self.later[b""]
+        with np.errstate(divide="ignore"):
+            self.stop, self.go_on = np.log(ends).tolist(), np.log1p(-ends).tolist()
 
     @staticmethod
     def _table(weights: dict[bytes, Sequence[float]]) -> dict[bytes, tuple]:
@@ -74,11 +80,12 @@ class Speller:
             if p is None:
                 break
             forward[end] = p or None
-        later = self.later
+        later, go_on, last = self.later, self.go_on, len(self.stop) - 1
         for start in range(size):
             so_far = forward[start]
             if so_far is None:
                 continue
+            so_far = [a + b for a, b in zip(so_far, go_on[min(start, last)])]
             for end in range(start + 1, size + 1):
                 p = later.get(word[start:end])
                 if p is None:
@@ -90,8 +97,8 @@ class Speller:
                 forward[end] = new if known is None else [
                     a + log1p(exp(b - a)) if a > b else b + log1p(exp(a - b)) for a, b in zip(known, new)]
         if forward[size] is None:
-            return [-math.inf] * len(self.stop)
-        return [a + b for a, b in zip(forward[size], self.stop)]
+            return [-math.inf] * len(self.stop[0])
+        return [a + b for a, b in zip(forward[size], self.stop[min(size, last)])]
 
 
 def log_text(words: np.ndarray, log_new: np.ndarray, log_end: np.ndarray) -> np.ndarray:
@@ -159,48 +166,64 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(-1, width)
 
 
-def _piece_weights(words: DataFrame, languages: int, model: bytes) -> tuple[dict, dict]:
-    """Weights of first and later pieces in each language."""
+def _piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each piece of a vocabulary spells, without the mark of a word's start."""
+    return [bytes([int(text[1:-1], 16)]) if pieces.is_byte(i) else text.removeprefix(_START).encode()
+            for i, text in enumerate(map(pieces.id_to_piece, range(pieces.vocab_size())))]
+
+
+def _piece_weights(words: DataFrame, languages: int, model: bytes) -> tuple[dict, dict, np.ndarray]:
+    """Weights of first and later pieces in each language, and the chances that a
+    word ends after so many bytes, as :class:`Speller` takes them."""
+    # What is counted: first pieces, later pieces, and the lengths at which pieces and words end.
+    kinds = 4
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        stop = pieces.vocab_size()
-        seen = np.zeros((2, stop + 1, languages), dtype=np.int64)
+        width = np.array(list(map(len, _piece_bytes(pieces))))
+        seen = np.zeros((kinds, languages, max(len(width), LONGEST + 1)), dtype=np.int64)
         for batch in batches:
-            own = _matrix(batch.column("counts"), languages) > 0
             texts = [w.decode("utf-8", "replace") for w in batch.column("word").to_pylist()]
-            for ids, where in zip(pieces.encode(texts, num_threads=1), own):
-                seen[0, ids[:1], where] += 1
-                for i in ids[1:]:
-                    seen[1, i, where] += 1
-                seen[1, stop, where] += 1
-        place, piece, language = np.nonzero(seen)
+            spelled = pieces.encode(texts, num_threads=1)
+            sizes = np.fromiter(map(len, spelled), dtype=np.int64)
+            ids = np.fromiter(chain.from_iterable(spelled), dtype=np.int64)
+            own = np.repeat(_matrix(batch.column("counts"), languages) > 0, sizes, axis=0)
+            begin = np.cumsum(sizes) - sizes
+            reach = np.concatenate(([0], np.cumsum(width[ids])))
+            length = np.minimum(reach[1:] - np.repeat(reach[begin], sizes), LONGEST)
+            first, last = np.zeros((2, len(ids)), dtype=bool)
+            first[begin[sizes > 0]] = last[(begin + sizes - 1)[sizes > 0]] = True
+            for language, mine in enumerate(own.T):
+                for kind, values in enumerate((ids[mine & first], ids[mine & ~first], length[mine], length[mine & last])):
+                    seen[kind, language] += np.bincount(values, minlength=seen.shape[2])
+        kind, language, value = np.nonzero(seen)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in (place, piece, language, seen[place, piece, language])],
-            ["place", "piece", "language", "n"])
+            [pa.array(c, pa.int64()) for c in (kind, language, value, seen[kind, language, value])],
+            ["kind", "language", "value", "n"])
 
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-    stop = pieces.vocab_size()
-    seen = np.full((2, stop + 1, languages), UNSEEN)
-    # At most two rows per piece of the vocabulary and language.
+    spells = _piece_bytes(pieces)
+    seen = np.zeros((kinds, max(len(spells), LONGEST + 1), languages))
+    # At most two rows per piece of the vocabulary and language, and two per length.
     found = (words.where(F.exists("counts", lambda n: n > 0)).select("word", "counts")
-             .mapInArrow(count, "place bigint, piece bigint, language bigint, n bigint")
-             .groupBy("place", "piece", "language").agg(F.sum("n").alias("n")).toArrow())
-    place, piece, language, n = (found.column(c).to_numpy() for c in ("place", "piece", "language", "n"))
-    seen[place, piece, language] += n
-    first, later = {}, {b"": seen[1, stop]}
-    for i in range(stop):
+             .mapInArrow(count, "kind bigint, language bigint, value bigint, n bigint")
+             .groupBy("kind", "language", "value").agg(F.sum("n").alias("n")).toArrow())
+    kind, language, value, n = (found.column(c).to_numpy() for c in ("kind", "language", "value", "n"))
+    seen[kind, value, language] = n
+    first, later = {b"": np.full(languages, UNSEEN)}, {}
+    for i, spelt in enumerate(spells):
         if pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i):
             continue
-        piece = pieces.id_to_piece(i)
+        text = pieces.id_to_piece(i)
         if pieces.is_byte(i):
-            later.setdefault(bytes([int(piece[1:-1], 16)]), seen[1, i])
-        elif piece.startswith(_START):
-            if _START not in piece[1:]:
-                first[piece[1:].encode()] = seen[0, i]
-        elif _START not in piece:
-            later[piece.encode()] = seen[1, i]
-    first.setdefault(b"", np.full(languages, UNSEEN))
-    return first, later
+            later.setdefault(spelt, seen[1, i] + UNSEEN)
+        elif _START not in text:
+            later[spelt] = seen[1, i] + UNSEEN
+        elif _START not in text[1:]:
+            first[spelt] = seen[0, i] + UNSEEN
+    ends = (seen[3, :LONGEST + 1] + 0.25) / (seen[2, :LONGEST + 1] + 0.5)
+    ends[0] = 0  # No word is empty.
+    return first, later, ends
 
 
 def _language_number(texts: DataFrame) -> tuple[Column, int]:

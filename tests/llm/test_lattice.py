@@ -2,6 +2,7 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,29 +11,41 @@ from gazetteer.llm.lattice import Speller, log_text, score_texts
 from pyspark.sql import functions as F
 
 
-def all_spellings(word, first, later):
+def all_spellings(word, first, later, ends):
     """Probability of a word as the plain sum over its segmentations."""
     def rest(at):
+        end_here = ends[min(at, len(ends) - 1)]
         if at == len(word):
-            return later[b""] / sum(later.values())
-        return sum(later[word[at:end]] / sum(later.values()) * rest(end)
-                   for end in range(at + 1, len(word) + 1) if word[at:end] in later)
+            return end_here
+        return (1 - end_here) * sum(later[word[at:end]] / sum(later.values()) * rest(end)
+                                    for end in range(at + 1, len(word) + 1) if word[at:end] in later)
 
     return sum(first[word[:end]] / sum(first.values()) * rest(end)
                for end in range(len(word) + 1) if word[:end] in first)
 
 
+FIRST = {b"": 1.0, b"a": 3.0, b"ab": 2.0, b"b": 1.0}
+LATER = {b"a": 1.0, b"b": 2.0, b"ba": 1.5, b"abb": 0.5}
+ENDS = (0, 0.3, 0.6, 0.8)
+
+
 def test_spelling_sums_over_all_segmentations():
-    first = {b"": 1.0, b"a": 3.0, b"ab": 2.0, b"b": 1.0}
-    later = {b"": 4.0, b"a": 1.0, b"b": 2.0, b"ba": 1.5, b"abb": 0.5}
-    other = {piece: 7.0 - w for piece, w in later.items()}
-    speller = Speller({k: (w, w) for k, w in first.items()}, {k: (w, other[k]) for k, w in later.items()})
+    other, other_ends = {piece: 7.0 - w for piece, w in LATER.items()}, (0, 0.5, 0.1, 0.2)
+    speller = Speller({k: (w, w) for k, w in FIRST.items()}, {k: (w, other[k]) for k, w in LATER.items()},
+                      np.array([ENDS, other_ends]).T)
     for word in (b"a", b"ab", b"abba", b"babab", b"abbabbabb"):
         assert speller.log_probabilities(word) == pytest.approx(
-            [math.log(all_spellings(word, first, table)) for table in (later, other)])
+            [math.log(all_spellings(word, FIRST, *own)) for own in ((LATER, ENDS), (other, other_ends))])
     assert speller.log_probabilities(b"x") == [-math.inf] * 2
 
 
+def test_probabilities_of_all_short_words_add_up():
+    speller = Speller(*({k: (w,) for k, w in pieces.items()} for pieces in (FIRST, LATER)), np.array([ENDS]).T)
+    total = sum(math.exp(speller.log_probabilities(bytes(word))[0])
+                for n in range(14) for word in product(b"ab", repeat=n))
+    assert 0.999 < total < 1 + 1e-9
+
+
 def test_probabilities_of_all_short_texts_add_up():
     """With two words, the texts of up to n words hold nearly all probability."""
     new, end = np.log([[0.3, 0.05], [0.2, 0.25]]), np.log([0.5, 0.7])
@@ -65,11 +78,12 @@ def test_counts_and_base_score(spark, vocabulary):
         assert -math.inf < row.score < 0
 
 
-def test_unseen_texts_are_likelier_than_under_word_counts(spark, data_root, vocabulary):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_unseen_texts_are_likelier_than_under_word_counts(spark, data_root, vocabulary, scale):
     """Word counts give every unseen word the same weight, however many there are, so
-    that their sum exceeds 1; with some million training words the model still wins."""
-    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
-    held = F.col("doc_id") % 5 == 1
+    that their sum exceeds 1; the model wins all the same."""
+    documents = spark.read.parquet(f"{data_root}/{scale}/documents.parquet")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     total = score_texts(documents, ~held, vocabulary).where(held).agg(F.sum("score"), F.sum("base_score")).first()
     assert total[0] > total[1]
 
