@@ -89,9 +89,11 @@ def prefix_sum(df: DataFrame, group: Sequence[str], order: Sequence[Column],
 
 
 def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                       name: str = "rank", partitions: int | None = None) -> DataFrame:
+                       name: str = "rank", partitions: int | None = None,
+                       totals: dict[str, Column] | None = None) -> DataFrame:
     """1-based position of each row in its group by ``order`` (a total order),
-    without sending a group to a single task.
+    without sending a group to a single task. ``totals`` names further columns,
+    each the sum of an expression over the whole group.
 
     A special case of the prefix sum that needs no window: after range
     partitioning and sorting within partitions, a run of one group in one
@@ -99,23 +101,25 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     its ``monotonically_increasing_id`` minus the run's first one. Both are
     stored with the rows, and only the small run table is aggregated.
     """
-    group = list(group)
+    group, totals = list(group), totals or {}
     keys = [F.col(g).asc_nulls_first() for g in group]
     ranged = materialize(
         _by_range(df, keys, order, partitions).sortWithinPartitions(*keys, *order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id()))
     runs = ranged.groupBy(_PID, *group).agg(F.min("_row").alias("_first"),
-                                           F.count(F.lit(1)).alias("_run_rows"))
+                                           F.count(F.lit(1)).alias("_run_rows"),
+                                           *[F.sum(c).alias(f"_run_{t}") for t, c in totals.items()])
     offsets = runs.withColumn(
         "_offset",
         F.coalesce(F.sum("_run_rows").over(
             Window.partitionBy(*group).orderBy(_PID)
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("bigint")),
     ).select(F.col(_PID).alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group],
-             "_first", "_offset")
+             "_first", "_offset",
+             *[F.sum(f"_run_{t}").over(Window.partitionBy(*group)).alias(t) for t in totals])
     cond = [F.col(_PID) == F.col("_o_pid")] + [
         F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group]
     joined = ranged.join(offsets, cond, "inner")
     position = F.col("_offset") + (F.col("_row") - F.col("_first")) + 1
-    return joined.select(*df.columns, position.cast("int").alias(name))
+    return joined.select(*df.columns, position.cast("int").alias(name), *totals)

@@ -147,20 +147,17 @@ def district_population_rank(current: DataFrame) -> DataFrame:
     and its share of the district's population.
 
     A few districts can hold most of a country's cities, so the rank is a
-    distributed prefix count rather than a window over each district, and the
-    district totals are a partial aggregate joined back by key.
+    distributed prefix count rather than a window over each district. The
+    district totals come with it, from the same stored rows.
     """
     keys = ["country_code", "district"]
     cities = current.select("id", *keys, "population")
-    ranked = rank_within_groups(cities, keys, _by_population())
-    totals = cities.groupBy(*keys).agg(
-        F.sum(F.col("population").cast("bigint")).alias("_total")).select(
-        *[F.col(k).alias(f"_t_{k}") for k in keys], "_total")
-    joined = ranked.join(totals, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys])
-    return joined.select(
+    ranked = rank_within_groups(cities, keys, _by_population(),
+                                totals={"total": F.col("population").cast("bigint")})
+    return ranked.select(
         "id", *keys, "population", "rank",
-        F.when(F.col("_total") == 0, F.lit(None).cast("double"))
-        .otherwise(F.col("population") / F.col("_total")).alias("district_share"))
+        F.when(F.col("total") == 0, F.lit(None).cast("double"))
+        .otherwise(F.col("population") / F.col("total")).alias("district_share"))
 
 
 def rank_size_per_country(current: DataFrame) -> DataFrame:
