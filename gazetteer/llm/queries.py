@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazetteer.llm import (
-    decontamination, disclosure, exact_copies, lattice, mixing, near_lines, quality, sharding, simhash,
-    url_lists,
+    decontamination, disclosure, exact_copies, lattice, mixing, near_lines, quality, ranked_search,
+    sharding, simhash, url_lists,
 )
 
 #: Sites that a crawl leaves out or takes in, whatever else is listed.
@@ -114,3 +114,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", decontamination.n_hit().alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
