@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazetteer.llm import (
-    decontamination, disclosure, exact_copies, lattice, mixing, near_lines, quality, ranked_search,
+    collocations, decontamination, disclosure, exact_copies, lattice, mixing, near_lines, quality, ranked_search,
     sharding, simhash, url_lists,
 )
 
@@ -116,6 +116,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         decontamination.contaminated().alias("contaminated"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases that stand together most above chance."""
+    return collocations.find_collocations(_table(spark, folder, "documents"))
+
+
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that answer each benchmark item best."""
     return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
