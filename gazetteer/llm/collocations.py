@@ -7,10 +7,10 @@ the most promising first words are grown first, and when a language has as many
 phrases as are asked for, only first words whose bound reaches the last one's score are
 grown as well. Nothing that begins with another word can be among the best.
 
-Every growth step reads the texts in parallel. Which phrases may grow is told to the
-tasks by a table of hashed phrases of a fixed size. A phrase that shares its place in
-the table with another is counted for nothing, never missed, and joins on the phrases
-themselves remove it.
+The texts are stored once as numbered words, which every growth step reads in parallel.
+It first counts phrases by their hashes. Those that are frequent mark their places in a
+table of a fixed size, and all phrases with a marked place are then counted exactly.
+Phrases that share a hash or a place are counted for nothing, but none is missed.
 """
 
 from __future__ import annotations
@@ -30,88 +30,62 @@ from gazetteer.operators.ordered import materialize
 from gazetteer.operators.relational import top_k_per_group
 
 UNKNOWN_LANGUAGE = "und"
-#: Bits of a table of hashed phrases (two megabytes).
+#: Bits of a table of hashes (two megabytes).
 TABLE_BITS = 1 << 24
-#: Tasks count phrases over about so many bytes of text at a time.
+#: Tasks number the words of about so many bytes of text at a time.
 CHUNK_BYTES = 8 << 20
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Lower-cases A-Z and turns every sign that ends a piece into a full stop.
 _TO_PIECES = bytes(c + 32 if 65 <= c <= 90 else 46 if c in _ENDS else c for c in range(256))
 
+CHUNKS = "lang string, words array<string>, hashes binary, ids binary"
+HASHES = "hash bigint, n bigint"
 PHRASES = "lang string, phrase string, n bigint, before string, after string"
 _PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64()), ("before", pa.string()),
                       ("after", pa.string())])
 
 
-def hash_table(phrases: DataFrame) -> np.ndarray:
-    """The hashes of all (lang, phrase) rows as a table of ``TABLE_BITS`` bits."""
-    at = F.pmod(F.xxhash64("lang", "phrase"), F.lit(TABLE_BITS)).alias("at")
-    found = (phrases.select(at).selectExpr("int(at div 64) AS cell", "shiftleft(1L, int(at % 64)) AS bit")
+def _word_hashes(lang: str, words: Iterable[bytes]) -> np.ndarray:
+    """As Spark's ``xxhash64(lang, word)``."""
+    seed = xxh64_intdigest(lang.encode(), 42)
+    return np.fromiter((xxh64_intdigest(w, seed) for w in words), np.uint64)
+
+
+def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one word more, from those of the phrases and the words."""
+    mixed = phrases * np.uint64(0x9E3779B97F4A7C15) + words
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+@F.arrow_udf(LongType())
+def _phrase_hash(langs: pa.Array, phrases: pa.Array) -> pa.Array:
+    """The hash of a phrase, as the tasks compute it from those of its words."""
+    out = []
+    for lang, phrase in zip(langs.to_pylist(), phrases.to_pylist()):
+        hashes = _word_hashes(lang, phrase.encode().split(b" "))
+        whole = hashes[:1]
+        for i in range(1, len(hashes)):
+            whole = _longer(whole, hashes[i:i + 1])
+        out.append(whole.view(np.int64)[0])
+    return pa.array(out, pa.int64())
+
+
+def hash_table(hashes: DataFrame) -> np.ndarray:
+    """A table of ``TABLE_BITS`` bits with those set where a ``hash`` has its place."""
+    found = (hashes.select(F.pmod("hash", F.lit(TABLE_BITS)).alias("at"))
+             .selectExpr("int(at div 64) AS cell", "shiftleft(1L, int(at % 64)) AS bit")
              .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
     table = np.zeros(TABLE_BITS // 64, np.int64)
     table[found["cell"].to_numpy()] = found["bits"].to_numpy()
     return table.view(np.uint64)
 
 
-def is_in(table: np.ndarray, lang: str, phrases: Iterable[bytes]) -> np.ndarray:
-    seed = xxh64_intdigest(lang.encode(), 42)
-    at = np.fromiter((xxh64_intdigest(p, seed) & (TABLE_BITS - 1) for p in phrases), np.uint64)
+def is_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes & np.uint64(TABLE_BITS - 1)
     return (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-class Pieces:
-    """The words of some texts of one language as numbers; 0 stands between pieces."""
-
-    def __init__(self, texts: list[bytes], longest: int):
-        words = b".".join(texts).translate(_TO_PIECES).replace(b".", b" . ").split()
-        number = defaultdict(count().__next__)
-        number[b"."]  # the first number, 0
-        ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        self.ids = np.concatenate([[0], ids, np.zeros(longest, np.int64)])
-        self.words = list(number)
-
-    def text(self, place: int, size: int) -> bytes:
-        return b" ".join([self.words[i] for i in self.ids[place:place + size]])
-
-    def same(self, near: np.ndarray, phrase: np.ndarray, n: int) -> list[bytes | None]:
-        """For each phrase, the one word that is near all its places, if there is one."""
-        order = np.argsort(phrase, kind="stable")
-        starts = np.searchsorted(phrase[order], np.arange(n))
-        low, high = np.minimum.reduceat(near[order], starts), np.maximum.reduceat(near[order], starts)
-        return [self.words[a] if a == b and a else None for a, b in zip(low.tolist(), high.tolist())]
-
-
-def _grow(pieces: Pieces, lang: str, opened: np.ndarray, checked: int, followers: np.ndarray, sizes: range,
-          neighbours: bool) -> Iterator[tuple]:
-    """(phrase, n, before, after) of the phrases of the given ``sizes`` that grow from opened ones."""
-    starts, follows = is_in(opened, lang, pieces.words), is_in(followers, lang, pieces.words)
-    starts[0] = follows[0] = False
-    places = np.flatnonzero(starts[pieces.ids])
-    phrase = pieces.ids[places]
-    for size in range(2, sizes.stop):
-        last = pieces.ids[places + size - 1]
-        keep = follows[last]
-        places, key = places[keep], phrase[keep] * len(pieces.words) + last[keep]
-        if not len(places):
-            return
-        _, first, phrase, n = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-        texts = None
-        if size <= checked or size in sizes:
-            texts = [pieces.text(p, size) for p in places[first].tolist()]
-        wanted = np.ones(len(n), bool)
-        if size <= checked:
-            wanted = is_in(opened, lang, texts)
-            keep = wanted[phrase]
-            places, phrase = places[keep], (np.cumsum(wanted) - 1)[phrase[keep]]
-            texts, n = [t for t, w in zip(texts, wanted.tolist()) if w], n[wanted]
-        if size in sizes and len(n):
-            nothing = [None] * len(n)
-            before, after = ((pieces.same(pieces.ids[places + d], phrase, len(n)) for d in (-1, size))
-                             if neighbours else (nothing, nothing))
-            yield texts, n, before, after
-
-
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """Chunks of texts of one language."""
     held, size = defaultdict(list), 0
@@ -125,48 +99,111 @@ def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[
     yield from held.items()
 
 
-def _batch(lang: str, phrases: list[bytes], n: np.ndarray, before: list, after: list) -> pa.RecordBatch:
-    columns = [pa.array([lang] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()),
-               *[pa.array(c, pa.binary()).cast(pa.string()) for c in (before, after)]]
-    return pa.RecordBatch.from_arrays(columns, schema=_PHRASES)
+def _number_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of texts as the numbers of their words; 0 stands between pieces."""
+    for lang, texts in _by_language(batches):
+        words = b".".join(texts).translate(_TO_PIECES).replace(b".", b" . ").split()
+        number = defaultdict(count().__next__)
+        number[b"."]  # the first number, 0
+        ids = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
+        known = pa.array(list(number), pa.binary()).cast(pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang]), pa.ListArray.from_arrays([0, len(known)], known),
+             pa.array([_word_hashes(lang, number).tobytes()]), pa.array([ids.tobytes()])],
+            ["lang", "words", "hashes", "ids"])
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``lang, phrase, n`` of all single words."""
-    def count_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, own in _by_language(batches):
-            pieces = Pieces(own, 0)
-            nothing = [None] * (len(pieces.words) - 1)
-            yield _batch(lang, pieces.words[1:], np.bincount(pieces.ids)[1:], nothing, nothing)
+def _chunk(hashes: pa.Scalar, ids: pa.Scalar, pad: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and numbers of a chunk's words, with ends of pieces around the numbers."""
+    numbers = np.frombuffer(ids.as_buffer(), np.int32)
+    return np.frombuffer(hashes.as_buffer(), np.uint64), np.concatenate([[0], numbers, np.zeros(pad, np.int64)])
 
-    return texts.mapInArrow(count_in, PHRASES).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lang, words, ids in zip(*batch.columns):
+            n = np.bincount(np.frombuffer(ids.as_buffer(), np.int32), minlength=len(words))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang.as_py()] * (len(n) - 1), pa.string()), words.values.slice(1), pa.array(n[1:], pa.int64())],
+                ["lang", "phrase", "n"])
 
-def count_phrases(texts: DataFrame, opened: DataFrame, checked: int, followers: DataFrame, sizes: range,
-                  neighbours: bool = False) -> DataFrame:
-    """``lang, phrase, n, inside`` of phrases of so many words that grow from opened ones.
 
-    Up to ``checked`` words, a phrase only grows while it is in ``opened`` itself; all
-    words after the first must be among ``followers``. With ``neighbours``, ``inside``
-    tells whether one word goes before, or follows, at all places of the phrase.
-    Some other phrases are counted too, as the module's description says.
-    """
-    langs = opened.select("lang", F.lit("").alias("phrase")).distinct()
-    tables = texts.sparkSession.sparkContext.broadcast([hash_table(t) for t in (langs, opened, followers)])
+def frequent_hashes(chunks: DataFrame, starts: np.ndarray, followers: np.ndarray, pairs: np.ndarray | None,
+                    sizes: range, least: int) -> DataFrame:
+    """The ``hash`` of every phrase of so many words that occurs ``least`` times, and of
+    few others. The first word must be in ``starts``, the others in ``followers``, and
+    the first two in ``pairs``, if given."""
+    tables = chunks.sparkSession.sparkContext.broadcast((starts, followers, pairs))
 
     def count_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table, later = tables.value
-        for lang, own in _by_language(batches):
-            if is_in(known, lang, [b""])[0]:
-                for found in _grow(Pieces(own, sizes.stop), lang, table, checked, later, sizes, neighbours):
-                    yield _batch(lang, *found)
+        starts, followers, pairs = tables.value
+        for batch in batches:
+            for row in zip(*batch.columns):
+                hashes, ids = _chunk(*row, sizes.stop)
+                begins, follows = is_in(starts, hashes), is_in(followers, hashes)
+                begins[0] = follows[0] = False
+                places = np.flatnonzero(begins[ids])
+                phrases = hashes[ids[places]]
+                for size in range(2, sizes.stop):
+                    last = ids[places + size - 1]
+                    keep = follows[last]
+                    places, phrases = places[keep], _longer(phrases[keep], hashes[last[keep]])
+                    if size == 2 and pairs is not None:
+                        keep = is_in(pairs, phrases)
+                        places, phrases = places[keep], phrases[keep]
+                    if size in sizes:
+                        found, n = np.unique(phrases, return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["hash", "n"])
+
+    counted = chunks.select("hashes", "ids").mapInArrow(count_in, HASHES)
+    return counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
+
+
+def _same(near: np.ndarray, phrase: np.ndarray, n: int) -> list[int]:
+    """For each phrase, the one word that is near all its places, or 0."""
+    order = np.argsort(phrase, kind="stable")
+    starts = np.searchsorted(phrase[order], np.arange(n))
+    low, high = np.minimum.reduceat(near[order], starts), np.maximum.reduceat(near[order], starts)
+    return np.where(low == high, low, 0).tolist()
+
+
+def count_phrases(chunks: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
+    """``lang, phrase, n, inside`` of all phrases whose hash is in the table, and of some
+    others. ``inside`` tells whether all places of a phrase have the same word before
+    them, or all the same word after them."""
+    tables = chunks.sparkSession.sparkContext.broadcast(table)
+
+    def count_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, words, *row in zip(*batch.columns):
+                hashes, ids = _chunk(*row, longest + 1)
+                names = None
+                places = np.flatnonzero(ids)
+                phrases = hashes[ids[places]]
+                for size in range(2, longest + 1):
+                    last = ids[places + size - 1]
+                    places, phrases = places[last > 0], _longer(phrases[last > 0], hashes[last[last > 0]])
+                    chosen = places[is_in(tables.value, phrases)]
+                    if not len(chosen):
+                        continue
+                    # Number the phrases by their words, one word after the other.
+                    phrase = ids[chosen]
+                    for i in range(1, size):
+                        _, first, phrase, n = np.unique(phrase * len(hashes) + ids[chosen + i], return_index=True,
+                                                        return_inverse=True, return_counts=True)
+                    names = names or words.values.cast(pa.binary()).to_pylist()
+                    texts = [b" ".join([names[i] for i in ids[p:p + size]]) for p in chosen[first].tolist()]
+                    near = [[names[i] if i else None for i in _same(ids[chosen + d], phrase, len(n))] for d in (-1, size)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang.as_py()] * len(n), pa.string()), pa.array(texts, pa.binary()).cast(pa.string()),
+                         pa.array(n, pa.int64()), *[pa.array(c, pa.binary()).cast(pa.string()) for c in near]],
+                        schema=_PHRASES)
 
     def same(c: str) -> Column:
-        return (F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c))
+        return F.coalesce((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)), F.lit(False))
 
-    inside = F.coalesce(same("before") | same("after"), F.lit(False)) if neighbours else F.lit(False)
-    return (texts.mapInArrow(count_in, PHRASES).groupBy("lang", "phrase")
-            .agg(F.sum("n").alias("n"), inside.alias("inside")))
+    return (chunks.select("lang", "words", "hashes", "ids").mapInArrow(count_in, PHRASES).groupBy("lang", "phrase")
+            .agg(F.sum("n").alias("n"), (same("before") | same("after")).alias("inside")))
 
 
 @F.arrow_udf(LongType())
@@ -176,47 +213,41 @@ def _score(a: pa.Array, left: pa.Array, right: pa.Array, total: pa.Array) -> pa.
     return pa.array([1000 * a * n // (l * r) for a, l, r, n in rows], pa.int64())
 
 
-def _joined(words: Column, first: Column | int, size: Column) -> Column:
+def _joined(words: Column, first: Column, size: Column) -> Column:
     return F.array_join(F.slice(words, first, size), " ")
 
 
-def _grown(texts: DataFrame, starts: DataFrame, frequent: DataFrame, least: int, longest: int) -> DataFrame:
+def _grown(chunks: DataFrame, starts: DataFrame, frequent: DataFrame, least: int, longest: int) -> DataFrame:
     """All frequent phrases that begin with ``starts``, scored, but for those that only
     occur inside one longer phrase."""
-    starts = starts.select("lang", "phrase")
-    found = count_phrases(texts, starts, 1, frequent, range(2, 3)).where(F.col("n") >= least)
+    hashes = F.xxhash64("lang", "phrase").alias("hash")
+    begin, follow = hash_table(starts.select(hashes)), hash_table(frequent.select(hashes))
+    marked = hash_table(frequent_hashes(chunks, begin, follow, None, range(2, 3), least))
     if longest > 2:
-        found = materialize(found)
-        opened = starts.unionByName(found.select("lang", "phrase"))
-        longer = count_phrases(texts, opened, 2, frequent, range(3, longest + 1))
-        found = found.unionByName(longer.where(F.col("n") >= least))
-    words = F.split("phrase", " ")
-    own = materialize(found.select("lang", "phrase", words.alias("words"), "n").join(
-        starts.select("lang", F.col("phrase").alias("first")),
-        (F.col("first") == words[0]) & (starts["lang"] == found["lang"]), "left_semi"))
-
-    size = F.size("words")
-    cuts = own.select("lang", "phrase", "n", size.alias("size"), F.inline(F.transform(
+        marked = marked | hash_table(frequent_hashes(chunks, begin, follow, marked, range(3, longest + 1), least))
+    words, size = F.split("phrase", " "), F.size("words")
+    counted = materialize(count_phrases(chunks, marked, longest).where(F.col("n") >= least).withColumn("words", words))
+    found = counted.withColumn("first", F.col("words")[0]).join(
+        starts.select("lang", F.col("phrase").alias("first")), ["lang", "first"], "left_semi")
+
+    cuts = materialize(found.select("lang", "phrase", "n", size.alias("size"), "inside", F.inline(F.transform(
         F.sequence(F.lit(1), size - 1), lambda k: F.struct(
-            k.alias("k"), _joined(F.col("words"), 1, k).alias("left"), _joined(F.col("words"), k + 1, size).alias("right")))))
-    # The phrases themselves and what is left of them after a cut, with all their beginnings.
-    wanted = own.select("lang", "words").unionByName(cuts.select("lang", F.split("right", " ").alias("words")))
-    opened = wanted.select("lang", F.explode(F.transform(
-        F.sequence(F.lit(1), size), lambda k: _joined(F.col("words"), 1, k))).alias("phrase")).distinct()
-    counted = materialize(count_phrases(texts, materialize(opened), longest, frequent, range(2, longest + 1), neighbours=True))
-
-    counts = frequent.select("lang", "phrase", "n").unionByName(counted.select("lang", "phrase", "n"))
-    left, right = (counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(name))
-                   for side, name in (("left", "l"), ("right", "r")))
+            k.alias("k"), _joined(F.col("words"), F.lit(1), k).alias("left"),
+            _joined(F.col("words"), k + 1, size).alias("right"))))))
+    # What a cut leaves may begin with a word that was not grown.
+    rests = cuts.where(F.contains("right", F.lit(" "))).select("lang", "right").distinct()
+    rest_table = hash_table(rests.select(_phrase_hash("lang", "right").alias("hash")))
+    rests = count_phrases(chunks, rest_table, longest).select("lang", F.col("phrase").alias("right"), F.col("n").alias("r"))
+    single = frequent.select("lang", "phrase", "n")
+    left = single.unionByName(found.select("lang", "phrase", "n")).select("lang", F.col("phrase").alias("left"), F.col("n").alias("l"))
+    right = single.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")).unionByName(rests)
     scored = (cuts.join(left, ["lang", "left"]).join(right, ["lang", "right"])
               .join(frequent.select("lang", "total").distinct(), "lang")
               .withColumn("score", _score("n", "l", "r", "total")))
-    lowest = scored.groupBy("lang", "phrase", "size", "total", F.col("n").alias("a")).agg(
+    lowest = scored.groupBy("lang", "phrase", "size", "inside", "total", F.col("n").alias("a")).agg(
         F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    inside = counted.where("inside").select("lang", "phrase")
-    return (lowest.join(inside.withColumn("inside", F.lit(True)), ["lang", "phrase"], "left")
-            .where(F.col("inside").isNull() | (F.col("size") == longest))
-            .select("lang", "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"))
+    return lowest.where(~F.col("inside") | (F.col("size") == longest)).select(
+        "lang", "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
 
 
 def find_collocations(documents: DataFrame, top: int = 2000, least: int = 100, longest: int = 5) -> DataFrame:
@@ -237,18 +268,20 @@ def find_collocations(documents: DataFrame, top: int = 2000, least: int = 100, l
     """
     text = F.col("text").cast("binary")
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), text.alias("text")).where("text is not null")
-    words = materialize(count_words(texts))
+    chunks = materialize(texts.mapInArrow(_number_words, CHUNKS))
+    words = materialize(chunks.select("lang", "words", "ids").mapInArrow(_count_words, "lang string, phrase string, n bigint")
+                        .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"), F.max("n").alias("most"))
     frequent = materialize(words.where(F.col("n") >= least).join(totals, "lang"))
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc()]
 
     # Rare words first: their phrases have the highest bounds.
     rare = F.col("n") <= F.sqrt(F.col("most") * least)
-    best = top_k_per_group(materialize(_grown(texts, frequent.where(rare), frequent, least, longest)), ["lang"], order, top)
+    best = top_k_per_group(materialize(_grown(chunks, frequent.where(rare), frequent, least, longest)), ["lang"], order, top)
     last = best.where(F.col("rank") == top).select("lang", F.col("score").alias("last"))
     others = materialize(frequent.where(~rare).join(last, "lang", "left")
                          .where(F.col("last").isNull() | (F.expr("1000 * total div n") >= F.col("last"))))
     if not others.isEmpty():
-        more = _grown(texts, others, frequent, least, longest)
+        more = _grown(chunks, others, frequent, least, longest)
         best = top_k_per_group(best.drop("rank").unionByName(more), ["lang"], order, top)
     return best.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")

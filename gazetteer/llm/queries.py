@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazetteer.llm import (
-    collocations, decontamination, disclosure, exact_copies, lattice, mixing, near_lines, quality, ranked_search,
-    sharding, simhash, url_lists,
+    collocations, decontamination, disclosure, exact_copies, lattice, licenses, mixing, near_lines, quality,
+    ranked_search, sharding, simhash, url_lists,
 )
 
 #: Sites that a crawl leaves out or takes in, whatever else is listed.
@@ -116,6 +116,19 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         decontamination.contaminated().alias("contaminated"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or quoted in every document. The score is the share of a notice
+    that the text contains; a licence named in full counts as 1."""
+    found = licenses.find_licenses(_table(spark, folder, "documents"))
+    base, places = F.array_distinct("places.label"), F.col("places.word")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
+        F.array_min(places).cast("bigint").alias("first_word"), F.array_max(places).cast("bigint").alias("last_word"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, F.col("notices.label"))), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.score"), F.lit(0.0))).alias("score"))
+
+
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2,000 phrases that stand together most above chance."""
     return collocations.find_collocations(_table(spark, folder, "documents"))

@@ -67,7 +67,7 @@ def test_words_that_cannot_reach_the_last_score_are_not_grown(spark, monkeypatch
 
 def test_a_full_table_of_hashes_only_costs_time(spark, monkeypatch):
     """Every phrase is counted when all bits are set, and joins remove the others."""
-    monkeypatch.setattr(collocations, "hash_table", lambda phrases: np.full(
+    monkeypatch.setattr(collocations, "hash_table", lambda hashes: np.full(
         collocations.TABLE_BITS // 64, 2 ** 64 - 1, np.uint64))
     rows = [(t, "en") for t in made_up_texts(random.Random(1), 60)]
     found = find_collocations(spark.createDataFrame(rows, "text string, lang string"), 20, 3)
