@@ -1,11 +1,11 @@
 """Find the phrases whose words stand together more often than chance explains.
 
 Phrases grow word by word from their first word. A phrase's score is at most that of a
-pair that always stands together, which depends on how often the phrase's first word
-occurs: the rarer it is, the higher the bound of every phrase that begins with it. So
-the most promising first words are grown first, and when a language has as many
-phrases as are asked for, only first words whose bound reaches the last one's score are
-grown as well. Nothing that begins with another word can be among the best.
+pair that always stands together, which depends on how often the phrase's first and
+last words occur: the rarer they are, the higher the bound. So phrases between rare
+words are grown first. A language is settled when it has as many phrases as are asked
+for and the last one's score is above the bound of all phrases not yet grown; for the
+others, more frequent words are let in, in a few steps.
 
 The texts are stored once as numbered words, which every growth step reads in parallel.
 It first counts phrases by their hashes. Those that are frequent mark their places in a
@@ -32,6 +32,8 @@ from gazetteer.operators.relational import top_k_per_group
 UNKNOWN_LANGUAGE = "und"
 #: Bits of a table of hashes (two megabytes).
 TABLE_BITS = 1 << 24
+#: Steps in which words are let in, from the rarest to all.
+STEPS = 3
 #: Tasks number the words of about so many bytes of text at a time.
 CHUNK_BYTES = 8 << 20
 
@@ -40,7 +42,7 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_PIECES = bytes(c + 32 if 65 <= c <= 90 else 46 if c in _ENDS else c for c in range(256))
 
 CHUNKS = "lang string, words array<string>, hashes binary, ids binary"
-HASHES = "hash bigint, n bigint"
+HASHES = "hash bigint, ends boolean, n bigint"
 PHRASES = "lang string, phrase string, n bigint, before string, after string"
 _PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64()), ("before", pa.string()),
                       ("after", pa.string())])
@@ -128,19 +130,19 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["lang", "phrase", "n"])
 
 
-def frequent_hashes(chunks: DataFrame, starts: np.ndarray, followers: np.ndarray, pairs: np.ndarray | None,
-                    sizes: range, least: int) -> DataFrame:
-    """The ``hash`` of every phrase of so many words that occurs ``least`` times, and of
-    few others. The first word must be in ``starts``, the others in ``followers``, and
-    the first two in ``pairs``, if given."""
-    tables = chunks.sparkSession.sparkContext.broadcast((starts, followers, pairs))
+def frequent_hashes(chunks: DataFrame, near: np.ndarray, frequent: np.ndarray, pairs: np.ndarray | None, sizes: range,
+                    least: int) -> DataFrame:
+    """``hash, ends`` of every phrase of so many words that occurs ``least`` times, and of
+    few others. The first word must be in ``near``, the others in ``frequent``, and the
+    first two in ``pairs``, if given. ``ends`` tells whether the last one is in ``near``."""
+    tables = chunks.sparkSession.sparkContext.broadcast((near, frequent, pairs))
 
     def count_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts, followers, pairs = tables.value
+        near, frequent, pairs = tables.value
         for batch in batches:
             for row in zip(*batch.columns):
                 hashes, ids = _chunk(*row, sizes.stop)
-                begins, follows = is_in(starts, hashes), is_in(followers, hashes)
+                begins, follows = is_in(near, hashes), is_in(frequent, hashes)
                 begins[0] = follows[0] = False
                 places = np.flatnonzero(begins[ids])
                 phrases = hashes[ids[places]]
@@ -152,11 +154,13 @@ def frequent_hashes(chunks: DataFrame, starts: np.ndarray, followers: np.ndarray
                         keep = is_in(pairs, phrases)
                         places, phrases = places[keep], phrases[keep]
                     if size in sizes:
-                        found, n = np.unique(phrases, return_counts=True)
-                        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["hash", "n"])
+                        found, first, n = np.unique(phrases, return_index=True, return_counts=True)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(found.view(np.int64)), pa.array(begins[ids[places[first] + size - 1]]),
+                             pa.array(n, pa.int64())], ["hash", "ends", "n"])
 
     counted = chunks.select("hashes", "ids").mapInArrow(count_in, HASHES)
-    return counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
+    return counted.groupBy("hash").agg(F.bool_or("ends").alias("ends"), F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def _same(near: np.ndarray, phrase: np.ndarray, n: int) -> list[int]:
@@ -217,30 +221,29 @@ def _joined(words: Column, first: Column, size: Column) -> Column:
     return F.array_join(F.slice(words, first, size), " ")
 
 
-def _grown(chunks: DataFrame, starts: DataFrame, frequent: DataFrame, least: int, longest: int) -> DataFrame:
-    """All frequent phrases that begin with ``starts``, scored, but for those that only
-    occur inside one longer phrase."""
+def _grown(chunks: DataFrame, near: DataFrame, frequent: DataFrame, least: int, longest: int) -> DataFrame:
+    """All frequent phrases that begin and end with words in ``near``, and some others,
+    scored, but for those that only occur inside one longer phrase."""
     hashes = F.xxhash64("lang", "phrase").alias("hash")
-    begin, follow = hash_table(starts.select(hashes)), hash_table(frequent.select(hashes))
-    marked = hash_table(frequent_hashes(chunks, begin, follow, None, range(2, 3), least))
+    edges, inner = hash_table(near.select(hashes)), hash_table(frequent.select(hashes))
+    pairs = materialize(frequent_hashes(chunks, edges, inner, None, range(2, 3), least))
+    marked = hash_table(pairs.where("ends"))
     if longest > 2:
-        marked = marked | hash_table(frequent_hashes(chunks, begin, follow, marked, range(3, longest + 1), least))
-    words, size = F.split("phrase", " "), F.size("words")
-    counted = materialize(count_phrases(chunks, marked, longest).where(F.col("n") >= least).withColumn("words", words))
-    found = counted.withColumn("first", F.col("words")[0]).join(
-        starts.select("lang", F.col("phrase").alias("first")), ["lang", "first"], "left_semi")
-
+        longer = frequent_hashes(chunks, edges, inner, hash_table(pairs), range(3, longest + 1), least)
+        marked = marked | hash_table(longer.where("ends"))
+    found = count_phrases(chunks, marked, longest).where(F.col("n") >= least).withColumn("words", F.split("phrase", " "))
+    size = F.size("words")
     cuts = materialize(found.select("lang", "phrase", "n", size.alias("size"), "inside", F.inline(F.transform(
         F.sequence(F.lit(1), size - 1), lambda k: F.struct(
             k.alias("k"), _joined(F.col("words"), F.lit(1), k).alias("left"),
             _joined(F.col("words"), k + 1, size).alias("right"))))))
-    # What a cut leaves may begin with a word that was not grown.
-    rests = cuts.where(F.contains("right", F.lit(" "))).select("lang", "right").distinct()
-    rest_table = hash_table(rests.select(_phrase_hash("lang", "right").alias("hash")))
-    rests = count_phrases(chunks, rest_table, longest).select("lang", F.col("phrase").alias("right"), F.col("n").alias("r"))
-    single = frequent.select("lang", "phrase", "n")
-    left = single.unionByName(found.select("lang", "phrase", "n")).select("lang", F.col("phrase").alias("left"), F.col("n").alias("l"))
-    right = single.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")).unionByName(rests)
+
+    # The parts of a phrase may begin or end with more frequent words.
+    parts = cuts.select("lang", F.explode(F.array("left", "right")).alias("phrase")).where(F.contains("phrase", F.lit(" "))).distinct()
+    part_table = hash_table(parts.select(_phrase_hash("lang", "phrase").alias("hash")))
+    counts = materialize(frequent.select("lang", "phrase", "n").unionByName(
+        count_phrases(chunks, part_table, longest).select("lang", "phrase", "n")))
+    left, right = (counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(side[0])) for side in ("left", "right"))
     scored = (cuts.join(left, ["lang", "left"]).join(right, ["lang", "right"])
               .join(frequent.select("lang", "total").distinct(), "lang")
               .withColumn("score", _score("n", "l", "r", "total")))
@@ -275,13 +278,19 @@ def find_collocations(documents: DataFrame, top: int = 2000, least: int = 100, l
     frequent = materialize(words.where(F.col("n") >= least).join(totals, "lang"))
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc()]
 
-    # Rare words first: their phrases have the highest bounds.
-    rare = F.col("n") <= F.sqrt(F.col("most") * least)
-    best = top_k_per_group(materialize(_grown(chunks, frequent.where(rare), frequent, least, longest)), ["lang"], order, top)
-    last = best.where(F.col("rank") == top).select("lang", F.col("score").alias("last"))
-    others = materialize(frequent.where(~rare).join(last, "lang", "left")
-                         .where(F.col("last").isNull() | (F.expr("1000 * total div n") >= F.col("last"))))
-    if not others.isEmpty():
-        more = _grown(chunks, others, frequent, least, longest)
-        best = top_k_per_group(best.drop("rank").unionByName(more), ["lang"], order, top)
+    best, left = None, frequent
+    for step in range(1, STEPS + 1):
+        limit = F.floor(least * F.pow(F.col("most") / least, step / STEPS)) if step < STEPS else F.col("most")
+        left = left.withColumn("limit", limit)
+        grown = _grown(chunks, left.where(F.col("n") <= F.col("limit")), frequent, least, longest)
+        found = materialize(top_k_per_group(grown, ["lang"], order, top))
+        if step < STEPS:
+            bound = F.expr("1000 * n div (limit + 1)")
+            settled = (found.where(F.col("rank") == top).join(left.select("lang", "limit").distinct(), "lang")
+                       .where(F.col("score") > bound).select("lang"))
+            found = found.join(settled, "lang", "left_semi")
+            left = materialize(left.join(settled, "lang", "left_anti"))
+        best = best.unionByName(found) if best else found
+        if left.isEmpty():
+            break
     return best.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")

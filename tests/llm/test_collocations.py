@@ -53,13 +53,11 @@ def test_equals_counting_every_phrase(spark, top, least, longest):
     assert found == plain_collocations(rows, top, least, longest)
 
 
-def test_words_that_cannot_reach_the_last_score_are_not_grown(spark, monkeypatch):
+def test_frequent_words_are_left_alone_once_the_best_are_settled(spark, monkeypatch):
     grown, grow = [], collocations._grown
-    monkeypatch.setattr(collocations, "_grown", lambda texts, starts, *rest: grown.append(
-        {r.phrase for r in starts.collect()}) or grow(texts, starts, *rest))
-    rare = [f"left{i} right{i}" for i in range(10)] * 5
-    texts = rare + ["of the way"] * 200
-    rows = [(t, "en") for t in texts]
+    monkeypatch.setattr(collocations, "_grown", lambda chunks, near, *rest: grown.append(
+        {r.phrase for r in near.collect()}) or grow(chunks, near, *rest))
+    rows = [(t, "en") for t in [f"left{i} right{i}" for i in range(10)] * 5 + ["of the way"] * 200]
     found = find_collocations(spark.createDataFrame(rows, "text string, lang string"), 10, 5)
     assert sorted(tuple(r) for r in found.collect()) == plain_collocations(rows, 10, 5, 5)
     assert len(grown) == 1 and "of" not in grown[0]
