@@ -52,8 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "load":
         print(f"current cities: {jobs.load_cities(spark, args.tables, args.table_root).count()}")
     else:
-        city_stream.run_until_caught_up(spark, args.landing, args.state, args.checkpoint,
-                                        views=tuple(city_stream.VIEWS))
+        city_stream.run_until_caught_up(spark, args.landing, args.state, args.checkpoint)
     return 0
 
 

@@ -111,15 +111,27 @@ def scan_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the current city table ------------------------------------------------------
 
-def load_cities(spark: SparkSession, tables_dir: str, table_root: str | None = None,
-                quarantine_root: str | None = None) -> DataFrame:
-    """Upsert the landed city lines into the stored current city table and
-    return the table. Invalid lines go to the quarantine folder."""
-    root = _out(spark, table_root, "current_cities")
-    quarantine = quarantine_root or f"{root.rstrip('/')}_quarantine"
-    city_table.upsert_city_lines(spark, landed.city_lines(spark, tables_dir), root, quarantine,
-                                 compact_every=1)
-    return city_table.current_table_or_empty(spark, root)
+def load_cities(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Add the landed city lines to the stored city table and return the current
+    version of each city. The invalid lines are stored with their reasons
+    (``city_table.quarantined_lines``)."""
+    root = _out(spark, table_root, "cities")
+    city_table.add_lines(landed.city_lines(spark, tables_dir), root, load="landed")
+    return city_table.current_table(spark, root)
+
+
+def withdraw_city_file(spark: SparkSession, tables_dir: str, file_name: str | None = None,
+                       table_root: str | None = None) -> DataFrame:
+    """Load the landed city lines, then back one delivered file (by default the last
+    that landed) out of the stored table. Returns every city that this restores to its
+    version from another file, or removes."""
+    root = _out(spark, table_root, "cities")
+    city_table.add_lines(landed.city_lines(spark, tables_dir), root, load="landed")
+    lines = city_table.stored_lines(spark, root)
+    file_name = file_name or city_table.last_received_file(lines)
+    changed = _stored(spark, city_table.withdrawal(lines, file_name), None, "withdrawn_file")
+    city_table.withdraw_file(spark, root, file_name)
+    return changed
 
 
 def cities_as_of(spark: SparkSession, tables_dir: str, at: str = "2025-07-01 00:00:00") -> DataFrame:

@@ -52,15 +52,36 @@ def test_history_and_changes(spark):
 def test_upsert_is_idempotent(spark, scratch):
     root = f"{scratch}/table"
     first = city_lines(spark, _rows()[:3])
-    city_table.upsert_city_lines(spark, first, root, f"{scratch}/q")
-    after_first = {r.id: r.population for r in city_table.current_table_or_empty(spark, root).collect()}
+    city_table.add_lines(first, root)
+    after_first = {r.id: r.population for r in city_table.current_table(spark, root).collect()}
     assert after_first == {1: 150, 2: 200}
     everything = city_lines(spark, _rows())
-    city_table.upsert_city_lines(spark, everything, root, f"{scratch}/q")
-    once = sorted(city_table.current_table_or_empty(spark, root).collect())
-    city_table.upsert_city_lines(spark, everything, root, f"{scratch}/q")
-    twice = sorted(city_table.current_table_or_empty(spark, root).collect())
+    city_table.add_lines(everything, root)
+    once = sorted(city_table.current_table(spark, root).collect())
+    city_table.add_lines(everything, root)
+    twice = sorted(city_table.current_table(spark, root).collect())
     assert once == twice
     direct = sorted(cities.current_cities(cities.parse_city_lines(everything)).collect())
     assert once == direct
-    assert list(city_table.committed_loads(spark, root)) == [1, 2, 3]
+    assert city_table.stored_lines(spark, root).select("load").distinct().count() == 3
+
+
+def test_withdrawn_file(spark, scratch):
+    root, everything = f"{scratch}/table", city_lines(spark, _rows())
+    for rows in (_rows()[:6], _rows()[5:]):
+        city_table.add_lines(city_lines(spark, rows), root)
+    before = {r.id: r for r in city_table.current_table(spark, root).collect()}
+    for name in ("b.txt", "c.txt", "unknown.txt"):
+        changed = {r.id: r for r in city_table.withdrawal(city_table.stored_lines(spark, root), name).collect()}
+        city_table.withdraw_file(spark, root, name)
+        everything = everything.where(f"file_name <> '{name}'")
+        rebuilt = {r.id: r for r in cities.current_cities(cities.parse_city_lines(everything)).collect()}
+        assert {r.id: r for r in city_table.current_table(spark, root).collect()} == rebuilt
+        restored = {i: rebuilt[i] for i, r in changed.items() if r.action == "restored"}
+        assert {i: r for i, r in before.items() if i not in changed} | restored == rebuilt
+        assert all(r.name is None for r in changed.values() if r.action == "removed")
+        before = rebuilt
+    assert set(before) == {1, 2, 5}
+    # A corrected file under the old name counts again.
+    city_table.add_lines(city_lines(spark, [("c.txt", 1, "3,Cedar,BBB,East,5", "2025-02-01", "2025-04-03")]), root)
+    assert {r.id for r in city_table.current_table(spark, root).collect()} == {1, 2, 3, 5}
