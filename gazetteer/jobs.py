@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gazetteer.functions.time import utc_instant
 from gazetteer.operators import relational as rel
 from gazetteer.plans import batch, cities, city_table, countries, deliveries, geography
-from gazetteer.plans import history, sketches
+from gazetteer.plans import history, names, sketches
 from gazetteer.sources import landed, storage
 from gazetteer.sources.layouts import COUNTRY, COUNTRY_LANGUAGE
 from gazetteer.sources.sinks import dialect_line, read_lines, tsv_lines, write_lines, write_tsv
@@ -158,6 +158,10 @@ def city_counts_per_country_day(spark: SparkSession, tables_dir: str) -> DataFra
     return history.city_counts_per_country_day(landed.city_lines(spark, tables_dir), _parsed_cities(spark, tables_dir))
 
 
+def population_jumps(spark: SparkSession, tables_dir: str, spreads: float = 5.0) -> DataFrame:
+    return history.population_jumps(_parsed_cities(spark, tables_dir), spreads)
+
+
 def new_cities_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.new_cities_per_month(_parsed_cities(spark, tables_dir))
 
@@ -222,6 +226,10 @@ def city_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.city_name_collisions(_current(spark, tables_dir))
 
 
+def similar_city_names(spark: SparkSession, tables_dir: str, threshold: float = 0.6) -> DataFrame:
+    return names.similar_names(_current(spark, tables_dir), threshold)
+
+
 def duplicate_city_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.duplicate_city_candidates(_current(spark, tables_dir))
 

@@ -123,3 +123,12 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     joined = ranged.join(offsets, cond, "inner")
     position = F.col("_offset") + (F.col("_row") - F.col("_first")) + 1
     return joined.select(*df.columns, position.cast("int").alias(name), *totals)
+
+
+def group_medians(df: DataFrame, group: Sequence[str], value: str, tiebreak: Sequence[Column], name: str) -> DataFrame:
+    """The exact median ``name`` of a column in each group: the middle value, or the mean
+    of the middle two. ``tiebreak`` orders equal values. A group's values are ranked over
+    many tasks, so none has to hold them all, as a percentile aggregate would."""
+    ranked = rank_within_groups(df, group, [F.col(value).asc(), *tiebreak], "_rank", totals={"_n": F.lit(1)})
+    twice = F.col("_rank").cast("bigint") * 2
+    return ranked.where(twice.between(F.col("_n"), F.col("_n") + 2)).groupBy(*group).agg(F.avg(value).alias(name))
