@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gazetteer.functions.time import utc_instant
 from gazetteer.operators import relational as rel
 from gazetteer.plans import batch, cities, city_table, countries, deliveries, geography
-from gazetteer.plans import history, names, sketches
+from gazetteer.plans import history, linkage, names, sketches
 from gazetteer.sources import landed, storage
 from gazetteer.sources.layouts import COUNTRY, COUNTRY_LANGUAGE
 from gazetteer.sources.sinks import dialect_line, read_lines, tsv_lines, write_lines, write_tsv
@@ -134,6 +134,15 @@ def withdraw_city_file(spark: SparkSession, tables_dir: str, file_name: str | No
     return changed
 
 
+def link_city_records(spark: SparkSession, tables_dir: str, records: DataFrame, key: list[str],
+                      weights_path: str | None = None) -> DataFrame:
+    """The most probable current city of each record of a list without ids. The learnt
+    weights are written to ``weights_path``."""
+    links, weights = linkage.link_cities(records, _current(spark, tables_dir), key)
+    _stored(spark, weights, weights_path, "match_weights")
+    return links
+
+
 def cities_as_of(spark: SparkSession, tables_dir: str, at: str = "2025-07-01 00:00:00") -> DataFrame:
     return cities.cities_as_of(_parsed_cities(spark, tables_dir), utc_instant(at))
 
