@@ -283,10 +283,12 @@ def find_collocations(documents: DataFrame, top: int = 2000, least: int = 100, l
         limit = F.floor(least * F.pow(F.col("most") / least, step / STEPS)) if step < STEPS else F.col("most")
         left = left.withColumn("limit", limit)
         grown = _grown(chunks, left.where(F.col("n") <= F.col("limit")), frequent, least, longest)
-        found = materialize(top_k_per_group(grown, ["lang"], order, top))
+        # Words of settled languages may share a place in the table with those let in.
+        limits = left.select("lang", "limit").distinct()
+        found = materialize(top_k_per_group(grown.join(limits, "lang", "left_semi"), ["lang"], order, top))
         if step < STEPS:
             bound = F.expr("1000 * n div (limit + 1)")
-            settled = (found.where(F.col("rank") == top).join(left.select("lang", "limit").distinct(), "lang")
+            settled = (found.where(F.col("rank") == top).join(limits, "lang")
                        .where(F.col("score") > bound).select("lang"))
             found = found.join(settled, "lang", "left_semi")
             left = materialize(left.join(settled, "lang", "left_anti"))

@@ -67,7 +67,9 @@ def test_a_full_table_of_hashes_only_costs_time(spark, monkeypatch):
     """Every phrase is counted when all bits are set, and joins remove the others."""
     monkeypatch.setattr(collocations, "hash_table", lambda hashes: np.full(
         collocations.TABLE_BITS // 64, 2 ** 64 - 1, np.uint64))
+    # One language is settled at once, the other has too few phrases to be.
     rows = [(t, "en") for t in made_up_texts(random.Random(1), 60)]
+    rows += [(f"left{i} right{i}", "de") for i in range(25)] * 4 + [("of the way", "de")] * 200
     found = find_collocations(spark.createDataFrame(rows, "text string, lang string"), 20, 3)
     assert sorted(tuple(r) for r in found.collect()) == plain_collocations(rows, 20, 3, 5)
 
