@@ -10,6 +10,8 @@ session's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +72,14 @@ def _report(spark: SparkSession, report: DataFrame, invalid: DataFrame, output:
     return rows
 
 
-def _invalid_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cities.quarantine_city_lines(landed.city_lines(spark, tables_dir))
+def _city_report(spark: SparkSession, tables_dir: str, report: Callable[[DataFrame], DataFrame],
+                 output: str | None, name: str) -> DataFrame:
+    """:func:`_report` of the current cities. The lines are parsed once, into a work
+    table that the report and the quarantine both read."""
+    lines = storage.shared_work_dir(spark, "city_lines")
+    city_table.add_lines(landed.city_lines(spark, tables_dir), lines)
+    return _report(spark, report(city_table.current_table(spark, lines)), city_table.quarantined_lines(spark, lines),
+                   output, name)
 
 
 def _invalid_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +90,7 @@ def _invalid_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_city_lines(spark: SparkSession, tables_dir: str,
                           output: str | None = None) -> DataFrame:
     """Invalid city lines with their reasons, written to their own table."""
-    return _stored(spark, _invalid_cities(spark, tables_dir), output, "quarantine_city_lines")
+    return _stored(spark, cities.quarantine_city_lines(landed.city_lines(spark, tables_dir)), output, "quarantine_city_lines")
 
 
 def parse_country_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,20 +187,17 @@ def new_cities_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def large_cities(spark: SparkSession, tables_dir: str, threshold: int = 30000,
                  output: str | None = None) -> DataFrame:
-    return _report(spark, cities.large_cities(_current(spark, tables_dir), threshold),
-                   _invalid_cities(spark, tables_dir), output, "large_cities")
+    return _city_report(spark, tables_dir, lambda current: cities.large_cities(current, threshold), output, "large_cities")
 
 
 def district_cities(spark: SparkSession, tables_dir: str,
                     output: str | None = None) -> DataFrame:
-    return _report(spark, cities.district_cities(_current(spark, tables_dir)),
-                   _invalid_cities(spark, tables_dir), output, "district_cities")
+    return _city_report(spark, tables_dir, cities.district_cities, output, "district_cities")
 
 
 def cities_per_district(spark: SparkSession, tables_dir: str,
                         output: str | None = None) -> DataFrame:
-    return _report(spark, cities.cities_per_district(_current(spark, tables_dir)),
-                   _invalid_cities(spark, tables_dir), output, "cities_per_district")
+    return _city_report(spark, tables_dir, cities.cities_per_district, output, "cities_per_district")
 
 
 def cities_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from gazetteer.operators import relational as rel
 from gazetteer.operators.ordered import rank_within_groups
-from gazetteer.sources.delimited import (invalid_lines, persisted_parse, split_parsed,
-                                        split_valid, valid_records)
+from gazetteer.sources.delimited import invalid_lines, split_valid, valid_records
 from gazetteer.sources.layouts import CITY
 
 SOURCE_COLUMNS = ["file_name", "line_no", "as_of", "received_at"]
@@ -46,14 +45,6 @@ def split_city_lines(city_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_valid(city_lines, CITY, keep=SOURCE_COLUMNS)
 
 
-def persisted_city_lines(city_lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(valid records, quarantined lines, the persisted parse to unpersist
-    afterwards): for jobs that write both."""
-    parsed = persisted_parse(city_lines, CITY)
-    good, bad = split_parsed(parsed, CITY, keep=SOURCE_COLUMNS)
-    return good, bad, parsed
-
-
 def current_cities(parsed: DataFrame) -> DataFrame:
     """The current city table: one row per id from its latest valid version."""
     best = rel.latest_per_key(parsed, "id", VERSION_ORDER, CITY_VALUES)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import functools
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,11 +122,3 @@ def split_valid(lines: DataFrame, layout: Layout, keep: list[str],
                 line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """(valid records, quarantined lines) from one shared projection."""
     return split_parsed(parse_lines(lines, layout, line_col), layout, keep, line_col)
-
-
-def persisted_parse(lines: DataFrame, layout: Layout, line_col: str = "line") -> DataFrame:
-    """:func:`parse_lines`, persisted in memory and then local disk, for jobs
-    that write both the valid records and the quarantine: each line is parsed
-    once, and blocks lost with an executor are recomputed from the lineage.
-    The caller unpersists it when both writes are done."""
-    return parse_lines(lines, layout, line_col).persist(StorageLevel.MEMORY_AND_DISK)

@@ -74,3 +74,13 @@ def test_single_report_writes_its_folder(spark, scratch, data_root):
     assert lines == sorted(lines, key=lambda x: [p.encode() for p in x.split("\t")])
     with pytest.raises(Exception):
         jobs.large_cities(spark, f"{data_root}/sf0.001", output=out)
+
+
+def test_failing_report_leaves_the_earlier_folders(spark, scratch):
+    root = f"{scratch}/reports"
+    os.makedirs(f"{root}/{batch.REPORT_ORDER[2]}")  # in the way of the third report
+    with pytest.raises(Exception, match="exists"):
+        batch.run_reports(spark, *_inputs(spark), root)
+    assert _folder_text(f"{root}/large_cities") == "Alder\t40000\nCedar\t50000\n"
+    assert _folder_text(f"{root}/district_cities") == "North\tAlder\nNorth\tBirch\n\\N\tCedar\n"
+    assert not os.path.exists(f"{root}/{batch.REPORT_ORDER[3]}")
