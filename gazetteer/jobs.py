@@ -236,6 +236,10 @@ def rank_size_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.rank_size_per_country(_current(spark, tables_dir))
 
 
+def survey_city_sample(spark: SparkSession, tables_dir: str, draws: int = 1000) -> DataFrame:
+    return cities.survey_sample(_current(spark, tables_dir), draws)
+
+
 def city_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.city_name_collisions(_current(spark, tables_dir))
 

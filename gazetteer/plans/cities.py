@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazetteer.operators import relational as rel
-from gazetteer.operators.ordered import rank_within_groups
+from gazetteer.operators.ordered import prefix_sum, rank_within_groups
 from gazetteer.sources.delimited import invalid_lines, split_valid, valid_records
 from gazetteer.sources.layouts import CITY
 
@@ -170,6 +170,25 @@ def rank_size_per_country(current: DataFrame) -> DataFrame:
         .alias("r_squared")).where("city_count >= 2")
 
 
+def survey_sample(current: DataFrame, draws: int = 1000) -> DataFrame:
+    """Cities drawn with chances proportional to population, spread evenly over countries
+    and districts, with how many draws hit each and the weight of a hit in estimates.
+
+    Systematic sampling: the cities lie end to end, each as long as its population, and
+    the draws are equally far apart. How many draws lie before a city follows from the
+    people before it, so each city is decided on its own, and reruns give the same.
+    """
+    peopled = current.where("population > 0").select("id", "country_code", "district", "population")
+    people = F.col("population").cast("bigint")
+    total = F.lit(peopled.agg(F.coalesce(F.sum(people), F.lit(0))).first()[0]).cast("bigint")
+    order = [F.col("country_code").asc_nulls_first(), F.col("district").asc_nulls_first(), F.col("id").asc()]
+    placed = prefix_sum(peopled, [], order, people, "before").withColumn("total", total).withColumn("draws", F.lit(draws).cast("bigint"))
+    # Draw j, from 0, is at (2j + 1) * total / (2 * draws), rounded down.
+    hits = F.expr("(2 * draws * (before + population) + total - 1) div (2 * total) - (2 * draws * before + total - 1) div (2 * total)")
+    return placed.withColumn("hits", hits).where("hits > 0").select(
+        "id", "country_code", "district", "population", "hits", (F.col("total") / (F.col("draws") * people)).alias("weight"))
+
+
 def city_name_collisions(current: DataFrame) -> DataFrame:
     """Names carried by current cities of two or more distinct country codes."""
     named = current.where(F.col("name").isNotNull())

@@ -83,3 +83,15 @@ def test_join_cardinality(spark):
     for strategy in ("broadcast", "merge", "shuffle_hash"):
         hinted = c.hint(strategy)
         assert countries.official_language_countries(hinted, lang).count() == 10
+
+
+def test_survey_sample_keeps_its_laws(spark):
+    """Made-up cities: a few hold most people, and some hold none."""
+    schema = "id bigint, country_code string, district string, population int"
+    rows = [(i, [None, "AAA", "BBB"][i % 3], f"D{i % 4}", [0, 1, 7, 2_000_000_000, -3][i % 5] + i % 2) for i in range(60)]
+    total = sum(max(r[3], 0) for r in rows)
+    sample = cities.survey_sample(spark.createDataFrame(rows, schema), 37).collect()
+    hits = {r.id: r.hits for r in sample}
+    assert sum(hits.values()) == 37
+    assert all(abs(hits.get(i, 0) - 37 * max(p, 0) / total) < 1 for i, _, _, p in rows)
+    assert cities.survey_sample(spark.createDataFrame([(1, "A", "B", 0)], schema)).count() == 0
