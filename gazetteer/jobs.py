@@ -10,7 +10,7 @@ session's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,6 +167,11 @@ def city_history(spark: SparkSession, tables_dir: str, output: str | None = None
     return spark.read.parquet(path)
 
 
+def city_knowledge_history(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """What held when, and when that was known, written as a Parquet table."""
+    return _stored(spark, history.knowledge_history(_parsed_cities(spark, tables_dir)), output, "city_knowledge_history")
+
+
 def population_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.population_changes(_parsed_cities(spark, tables_dir))
 
@@ -240,6 +245,10 @@ def survey_city_sample(spark: SparkSession, tables_dir: str, draws: int = 1000)
     return cities.survey_sample(_current(spark, tables_dir), draws)
 
 
+def district_seats(spark: SparkSession, tables_dir: str, seats: int = 200) -> DataFrame:
+    return cities.district_seats(_current(spark, tables_dir), seats)
+
+
 def city_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.city_name_collisions(_current(spark, tables_dir))
 
@@ -266,6 +275,21 @@ def distinct_districts_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     return sketches.distinct_districts_approx(_current(spark, tables_dir))
 
 
+def add_daily_names(spark: SparkSession, tables_dir: str, summaries: str) -> None:
+    """Add the summaries of delivered lines to those stored. Only the new lines are read;
+    lines that were added before change nothing."""
+    sketches.daily_names(_parsed_cities(spark, tables_dir)).write.mode("append").parquet(summaries)
+
+
+def distinct_names_in_span(spark: SparkSession, tables_dir: str, lengths: Sequence[int] = (1, 7, 30, 365),
+                           summaries: str | None = None) -> DataFrame:
+    """Different city names delivered in the days up to each landing day, estimated from
+    the stored summaries after adding those of the given lines."""
+    summaries = _out(spark, summaries, "daily_names")
+    add_daily_names(spark, tables_dir, summaries)
+    return sketches.distinct_names_in_span(spark.read.parquet(summaries), lengths)
+
+
 def frequent_city_names_approx(spark: SparkSession, tables_dir: str, support: float = 0.001,
                                error: float = 0.0001) -> DataFrame:
     return sketches.frequent_city_names_approx(_current(spark, tables_dir), support, error)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazetteer.operators import relational as rel
-from gazetteer.operators.ordered import prefix_sum, rank_within_groups
+from gazetteer.operators.ordered import materialize, prefix_sum, rank_within_groups
 from gazetteer.sources.delimited import invalid_lines, split_valid, valid_records
 from gazetteer.sources.layouts import CITY
 
@@ -189,6 +189,31 @@ def survey_sample(current: DataFrame, draws: int = 1000) -> DataFrame:
         "id", "country_code", "district", "population", "hits", (F.col("total") / (F.col("draws") * people)).alias("weight"))
 
 
+def district_seats(current: DataFrame, seats: int = 200) -> DataFrame:
+    """The seats of each country's parliament, allotted to its districts by the highest
+    averages: each seat goes to the district with the most people per seat, that seat
+    included. Among equals it goes to the first district by name (null before all).
+
+    A district that is the r-th largest of its country has at most ``seats / r`` seats,
+    since those before it have no fewer. So only that many averages are compared: about
+    ``seats * ln(seats)`` per country, however many districts it has.
+    """
+    if not 0 < seats <= 1_000_000:
+        raise ValueError("seats must be from 1 to 1000000")
+    districts = materialize(current.groupBy("country_code", "district").agg(
+        F.sum(F.col("population").cast("bigint")).alias("population")))
+    name = F.col("district").asc_nulls_first()
+    largest = rel.top_k_per_group(districts.where("population > 0"), ["country_code"], [F.desc("population"), name], seats)
+    averages = largest.withColumn("seat", F.explode(F.sequence(F.lit(1), F.floor(F.lit(seats) / F.col("rank")).cast("int"))))
+    # Two different fractions with divisors up to ``seats`` are at least 1 / seats**2 apart,
+    # so whole numbers of that size put them in their exact order.
+    whole, rest = F.expr("population div seat"), F.expr(f"(population % seat) * {seats * seats}L div seat")
+    won = rel.top_k_per_group(averages.drop("rank"), ["country_code"], [whole.desc(), rest.desc(), name], seats)
+    columns = ["country_code", "district", "population"]
+    return (districts.withColumn("seats", F.lit(0)).unionByName(won.select(*columns, F.lit(1).alias("seats")))
+            .groupBy(*columns).agg(F.sum("seats").alias("seats")))
+
+
 def city_name_collisions(current: DataFrame) -> DataFrame:
     """Names carried by current cities of two or more distinct country codes."""
     named = current.where(F.col("name").isNotNull())
