@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gazetteer.operators import relational as rel
 from gazetteer.sources.delimited import invalid_lines, valid_records
-from gazetteer.sources.layouts import COUNTRY, COUNTRY_LANGUAGE
+from gazetteer.sources.layouts import COUNTRY, COUNTRY_LANGUAGE, Layout
 
 
 def parse_country_lines(country_lines: DataFrame) -> DataFrame:
@@ -26,10 +26,13 @@ def parse_country_language_lines(language_lines: DataFrame) -> DataFrame:
     return valid_records(language_lines, COUNTRY_LANGUAGE, keep=["line_no"])
 
 
-def quarantine_reference_lines(country_lines: DataFrame, language_lines: DataFrame) -> DataFrame:
-    """Invalid lines of both reference files with the first rule each breaks."""
-    countries = invalid_lines(country_lines, COUNTRY, keep=["line_no"])
-    languages = invalid_lines(language_lines, COUNTRY_LANGUAGE, keep=["line_no"])
+def quarantine_reference_lines(country_lines: DataFrame, language_lines: DataFrame,
+                               layouts: tuple[Layout, Layout] = (COUNTRY, COUNTRY_LANGUAGE),
+                               escapes: bool = True) -> DataFrame:
+    """Invalid lines of both reference files with the first rule each breaks. Lines are
+    judged as they are read: give the layouts and escapes of the reader."""
+    countries, languages = (invalid_lines(lines, layout, keep=["line_no"], escapes=escapes)
+                            for lines, layout in zip((country_lines, language_lines), layouts))
     return (countries.select(F.lit("country_lines").alias("source"), "line_no", "line", "reason")
             .unionByName(languages.select(F.lit("country_language_lines").alias("source"),
                                           "line_no", "line", "reason")))

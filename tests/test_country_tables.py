@@ -77,3 +77,6 @@ def test_reports_from_text_folders_without_escapes(spark, scratch):
     assert sorted(map(tuple, rows)) == [
         ("cities_per_district", "North\t1"), ("district_cities", "North\tAlder"), ("large_cities", "Alder\t40000"),
         *[("official_language_countries", "AAA\tAy\\\tEnglish")] * 2]
+    # Lines that the report read are not in the quarantine.
+    invalid = spark.read.parquet(f"{scratch}/out/_quarantine/reference_lines").collect()
+    assert [(r.source, r.line, r.reason) for r in invalid] == [("country_lines", "B", "field_count")]
