@@ -35,8 +35,8 @@ CHUNK_BYTES = 16 << 20
 #: Distinct words that a task holds before it hands on what it has counted.
 HELD_WORDS = 400_000
 
-#: A language is modelled by itself if it has this share of the training text;
-#: smaller ones are modelled together.
+#: Unless told otherwise, a language is modelled by itself if it has this share of the
+#: training text; smaller ones are modelled together.
 LANGUAGE_SHARE = 0.05
 #: Chance that the next word repeats an earlier one of its text.
 REPEATS = 0.1
@@ -51,54 +51,72 @@ _START = "▁"
 
 
 class Speller:
-    """Log probabilities of spelling a word in each of several languages, over all
-    its segmentations."""
+    """Log probabilities of spelling words in each of several languages, over all
+    their segmentations."""
 
     def __init__(self, first: dict[bytes, Sequence[float]], later: dict[bytes, Sequence[float]],
                  ends: np.ndarray):
         """Weights (one per language) of the pieces that can begin a word, and of
         those that continue it. Row i of ``ends`` has the chances that a word ends
         where a piece has ended after i bytes; the last row holds for all beyond."""
-        self.first, self.later = self._table(first), self._table(later)
+        self.first, self.log_first = self._table(first)
+        self.later, self.log_later = self._table(later)
+        # Ends of pieces are present without a number, so that a search back from a place
+        # in a word knows when no longer piece can end there.
+        self.later = {piece[n:]: -1 for piece in later for n in range(len(piece))} | self.later
+        self.longest_first = max(map(len, first))
         with np.errstate(divide="ignore"):
-            self.stop, self.go_on = np.log(ends).tolist(), np.log1p(-ends).tolist()
+            self.stop, self.go_on = np.log(ends), np.log1p(-ends)
 
     @staticmethod
-    def _table(weights: dict[bytes, Sequence[float]]) -> dict[bytes, tuple]:
-        """Log probabilities. Prefixes of pieces are present without any, so that a
-        search along a word knows when no longer piece can follow."""
+    def _table(weights: dict[bytes, Sequence[float]]) -> tuple[dict[bytes, int], np.ndarray]:
+        """A number for each piece, and its log probabilities in the row of that number."""
         shares = np.log(np.array(list(weights.values()), dtype=float))
-        shares -= np.logaddexp.reduce(shares, axis=0)
-        table = {piece[:n]: () for piece in weights for n in range(len(piece))}
-        return table | dict(zip(weights, map(tuple, shares.tolist())))
-
-    def log_probabilities(self, word: bytes) -> list[float]:
-        size, exp, log1p = len(word), math.exp, math.log1p
-        forward: list = [None] * (size + 1)
-        for end in range(size + 1):
-            p = self.first.get(word[:end])
-            if p is None:
-                break
-            forward[end] = p or None
-        later, go_on, last = self.later, self.go_on, len(self.stop) - 1
-        for start in range(size):
-            so_far = forward[start]
-            if so_far is None:
-                continue
-            so_far = [a + b for a, b in zip(so_far, go_on[min(start, last)])]
-            for end in range(start + 1, size + 1):
-                p = later.get(word[start:end])
-                if p is None:
-                    break
-                if not p:
-                    continue
-                new = [a + b for a, b in zip(so_far, p)]
-                known = forward[end]
-                forward[end] = new if known is None else [
-                    a + log1p(exp(b - a)) if a > b else b + log1p(exp(a - b)) for a, b in zip(known, new)]
-        if forward[size] is None:
-            return [-math.inf] * len(self.stop[0])
-        return [a + b for a, b in zip(forward[size], self.stop[min(size, last)])]
+        return {piece: i for i, piece in enumerate(weights)}, shares - np.logaddexp.reduce(shares, axis=0)
+
+    def log_probabilities(self, words: Sequence[bytes]) -> np.ndarray:
+        """A row for each word. Words in order share the work for the beginnings they
+        have in common: the lattice has one node for each different beginning."""
+        first, later = self.first, self.later
+        lengths, begun, last_nodes = [0], [first.get(b"", -1)], []
+        sources, targets, pieces = [], [], []
+        path, before = [0], b""  # The nodes along the present word.
+        for word in words:
+            shared, most = 0, min(len(word), len(before))
+            while shared < most and word[shared] == before[shared]:
+                shared += 1
+            del path[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                node = len(lengths)
+                path.append(node)
+                lengths.append(end)
+                begun.append(first.get(word[:end], -1) if end <= self.longest_first else -1)
+                for start in range(end - 1, -1, -1):
+                    piece = later.get(word[start:end])
+                    if piece is None:
+                        break
+                    if piece >= 0:
+                        sources.append(path[start])
+                        targets.append(node)
+                        pieces.append(piece)
+            last_nodes.append(path[-1])
+            before = word
+
+        length, begun = np.array(lengths), np.array(begun)
+        sources, targets, pieces = (np.array(c, dtype=np.int64) for c in (sources, targets, pieces))
+        forward = np.where(begun[:, None] >= 0, self.log_first[begun], -np.inf)
+        last = len(self.stop) - 1
+        # Forward recursion over all words at once, one length after the other.
+        order = np.argsort(length[targets], kind="stable")
+        sources, targets, pieces = sources[order], targets[order], pieces[order]
+        bounds = np.flatnonzero(np.diff(length[targets], prepend=-1, append=-1))
+        for low, high in zip(bounds, bounds[1:]):
+            source, target = sources[low:high], targets[low:high]
+            p = forward[source] + self.go_on[np.minimum(length[source], last)] + self.log_later[pieces[low:high]]
+            begin = np.flatnonzero(np.diff(target, prepend=-1))
+            nodes = target[begin]
+            forward[nodes] = np.logaddexp(forward[nodes], np.logaddexp.reduceat(p, begin, axis=0))
+        return forward[last_nodes] + self.stop[np.minimum(length[last_nodes], last)]
 
 
 def log_text(words: np.ndarray, log_new: np.ndarray, log_end: np.ndarray) -> np.ndarray:
@@ -226,24 +244,26 @@ def _piece_weights(words: DataFrame, languages: int, model: bytes) -> tuple[dict
     return first, later, ends
 
 
-def _language_number(texts: DataFrame) -> tuple[Column, int]:
+def _language_number(texts: DataFrame, share: float) -> tuple[Column, int]:
     """Column with the number of a row's language, and how many there are. Other
     languages than the large ones are the last number."""
     sizes = materialize(texts.where("train").groupBy("language").agg(F.sum(F.octet_length("text") + 1).alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    large = [r["language"] for r in sizes.where(F.col("size") >= F.lit(LANGUAGE_SHARE * total)).orderBy("language").collect()]
+    large = [r["language"] for r in sizes.where(F.col("size") >= F.lit(share * total)).orderBy("language").collect()]
     number = F.coalesce(*[F.when(F.col("language").eqNullSafe(F.lit(v)), i) for i, v in enumerate(large)], F.lit(len(large)))
     return number.cast("int"), len(large) + (not large or sizes.count() > len(large))
 
 
-def score_texts(documents: DataFrame, train: Column, vocabulary: str) -> DataFrame:
+def score_texts(documents: DataFrame, train: Column, vocabulary: str,
+                language_share: float = LANGUAGE_SHARE) -> DataFrame:
     """Score every text, learning from the documents for which ``train`` holds.
 
     Needs ``doc_id``, ``text`` and ``lang``; ``vocabulary`` is the path of a
     SentencePiece model, read where this function is called. Tokens are the words of
     the text (A-Z lower-cased, ended by ASCII white space) and one end. Languages
     only group the training documents: the score of a text does not depend on its
-    own ``lang``. Returns one row per input row:
+    own ``lang``. Those below ``language_share`` of the training text share a model, so
+    that their words are weighed together. Returns one row per input row:
 
     * ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training) and
       ``train_tokens`` (tokens of all training documents);
@@ -258,7 +278,7 @@ def score_texts(documents: DataFrame, train: Column, vocabulary: str) -> DataFra
         model = file.read()
     texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
                              F.col("lang").cast("string").alias("language"), F.coalesce(train, F.lit(False)).alias("train"))
-    number, languages = _language_number(texts)
+    number, languages = _language_number(texts, language_share)
     counted = texts.select("text", F.when(F.col("train"), number).alias("language"))
     words = materialize(
         counted.mapInArrow(_count_words, "word binary, language int, n bigint").groupBy("word")
@@ -293,7 +313,7 @@ def score_texts(documents: DataFrame, train: Column, vocabulary: str) -> DataFra
             counts = _matrix(batch.column("counts"), languages)
             total = counts.sum(axis=1)
             whole = (1 - new) * counts / n + new * BORROWED * total[:, None] / n.sum()
-            spelled = np.array([speller.log_probabilities(w) for w in batch.column("word").to_pylist()]) + log_spelled
+            spelled = speller.log_probabilities(batch.column("word").to_pylist()) + log_spelled
             with np.errstate(divide="ignore"):
                 p = np.logaddexp(np.log(whole), spelled).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
@@ -320,7 +340,7 @@ def score_texts(documents: DataFrame, train: Column, vocabulary: str) -> DataFra
     dealt = texts.select(
         "doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")).repartition("chunk")
     weighed = (dealt.mapInArrow(_chunk_words, "chunk bigint, word binary")
-               .join(words.mapInArrow(weigh, "word binary, n bigint, p array<float>"), "word"))
+               .join(words.sortWithinPartitions("word").mapInArrow(weigh, "word binary, n bigint, p array<float>"), "word"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     return (dealt.groupBy("chunk").cogroup(weighed.groupBy("chunk"))
             .applyInArrow(score, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")

@@ -33,16 +33,18 @@ def test_spelling_sums_over_all_segmentations():
     other, other_ends = {piece: 7.0 - w for piece, w in LATER.items()}, (0, 0.5, 0.1, 0.2)
     speller = Speller({k: (w, w) for k, w in FIRST.items()}, {k: (w, other[k]) for k, w in LATER.items()},
                       np.array([ENDS, other_ends]).T)
-    for word in (b"a", b"ab", b"abba", b"babab", b"abbabbabb"):
-        assert speller.log_probabilities(word) == pytest.approx(
-            [math.log(all_spellings(word, FIRST, *own)) for own in ((LATER, ENDS), (other, other_ends))])
-    assert speller.log_probabilities(b"x") == [-math.inf] * 2
+    words = [b"a", b"ab", b"abba", b"babab", b"abbabbabb", b"abbabbabb", b"abbab"]
+    words += [bytes(w) for n in range(1, 7) for w in product(b"ab", repeat=n)]
+    for some in (words, sorted(words), words[:1]):
+        for word, found in zip(some, speller.log_probabilities(some), strict=True):
+            assert found == pytest.approx(
+                [math.log(all_spellings(word, FIRST, *own)) for own in ((LATER, ENDS), (other, other_ends))])
+    assert (speller.log_probabilities([b"x", b"xa"]) == -math.inf).all()
 
 
 def test_probabilities_of_all_short_words_add_up():
     speller = Speller(*({k: (w,) for k, w in pieces.items()} for pieces in (FIRST, LATER)), np.array([ENDS]).T)
-    total = sum(math.exp(speller.log_probabilities(bytes(word))[0])
-                for n in range(14) for word in product(b"ab", repeat=n))
+    total = np.exp(speller.log_probabilities([bytes(w) for n in range(14) for w in product(b"ab", repeat=n)])).sum()
     assert 0.999 < total < 1 + 1e-9
 
 
