@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 from gazetteer.plans.linkage import LEVELS, link_cities
 
@@ -90,3 +91,17 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([(1, "a", "b", "c", 1)], f"id bigint, {COLUMNS}")
     assert link_cities(nothing.withColumnRenamed("id", "row"), some, ["row"])[0].count() == 0
     assert [tuple(r) for r in link_cities(some.withColumnRenamed("id", "row"), nothing, ["row"])[0].collect()] == [(1, None, None)]
+
+
+def test_pairs_take_no_space(spark):
+    """300 records and 3,000 cities of one name and place make 900,000 pairs."""
+    work = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+
+    def used():
+        return sum(p.stat().st_size for p in work.rglob("*") if p.is_file())
+
+    cities = spark.range(3000).selectExpr("id", "'Oak' name", "'AAA' country_code", "'D' district", "cast(id * 7 as int) population")
+    before = used()
+    links, _ = link_cities(cities.where("id < 300").withColumnRenamed("id", "row"), cities, ["row"], turns=1)
+    assert all(r.id == r.row for r in links.collect())
+    assert used() - before < 2_000_000
