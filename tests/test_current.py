@@ -1,5 +1,7 @@
 """The current-version rule and the stored city table's upsert."""
 
+import os
+
 from landed_lines import city_lines
 
 from gazetteer.plans import cities, city_table
@@ -85,3 +87,16 @@ def test_withdrawn_file(spark, scratch):
     # A corrected file under the old name counts again.
     city_table.add_lines(city_lines(spark, [("c.txt", 1, "3,Cedar,BBB,East,5", "2025-02-01", "2025-04-03")]), root)
     assert {r.id for r in city_table.current_table(spark, root).collect()} == {1, 2, 3, 5}
+
+
+def test_withdrawal_rewrites_a_load_in_many_tasks(spark, scratch):
+    lines = city_lines(spark, [(f"f{i % 2}", i, f"{i},Oak,AAA,D,{i}", "2025-01-01", "2025-01-02") for i in range(80)])
+    city_table.add_lines(lines.repartition(8, "line_no"), f"{scratch}/cities", "one")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        city_table.withdraw_file(spark, f"{scratch}/cities", "f1")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len([f for f in os.listdir(f"{scratch}/cities/load=one") if f.endswith(".parquet")]) > 1
+    assert city_table.current_table(spark, f"{scratch}/cities").count() == 40
