@@ -58,7 +58,8 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_path").alias("_bpath"), F.col("_block").alias("_bblock"), "_first_row",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
         (F.max("_size").over(whole) - F.sum("_bytes").over(whole)).alias("_gap"))
-    joined = raw.join(blocks, (F.col("_path") == F.col("_bpath"))
+    # A row for each split, so that no line has to move.
+    joined = raw.join(F.broadcast(blocks), (F.col("_path") == F.col("_bpath"))
                       & (F.col("_block") == F.col("_bblock")))
     line_no = F.col("_offset") + (F.col("_row") - F.col("_first_row")) + 1
     # A stripped mark leaves a gap of 3 bytes, or 2 if the last line has no

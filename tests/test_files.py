@@ -69,3 +69,15 @@ def test_round_trip(spark, scratch):
     write_lines(tsv_lines(df), f"{scratch}/rt")
     assert sorted(r.line for r in read_lines(spark, f"{scratch}/rt").collect()) == ["a\t1", "b\t\\N"]
     assert read_lines(spark, f"{scratch}/rt").where(F.col("line").contains("\r")).count() == 0
+
+
+def test_lines_are_numbered_where_they_are_read(spark, scratch):
+    """Without a shuffle of the lines, whatever Spark knows of their size."""
+    with open(f"{scratch}/a.txt", "w") as f:
+        f.write("x\ny\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in scan_text_files(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
